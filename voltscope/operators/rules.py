@@ -54,6 +54,11 @@ def original_event(prefix: str = "") -> Column:
 
 def classify(df: DataFrame, k: float = DEFAULT_K) -> DataFrame:
     """Add anomaly_type, severity, threshold_used and deviation; keep matching rows only."""
+    return label_anomalies(df, k).filter(F.col("anomaly_type").isNotNull())
+
+
+def label_anomalies(df: DataFrame, k: float = DEFAULT_K) -> DataFrame:
+    """Add anomaly_type, severity, threshold_used and deviation (null where no rule matches)."""
     spike = spike_condition(k)
     fail = failure_condition()
     return df.select(
@@ -62,7 +67,7 @@ def classify(df: DataFrame, k: float = DEFAULT_K) -> DataFrame:
         F.when(spike, F.lit("ERROR")).when(fail, F.lit("CRITICAL")).alias("severity"),
         F.when(spike, F.lit(float(k))).cast("double").alias("threshold_used"),
         F.when(spike, deviation()).alias("deviation"),
-    ).filter(F.col("anomaly_type").isNotNull())
+    )
 
 
 def as_anomaly_events(classified: DataFrame) -> DataFrame:

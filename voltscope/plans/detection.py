@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from voltscope.operators import baselines, rules
+from voltscope import schemas
+from voltscope.config import work_dir
+from voltscope.operators import baselines, faults, incremental, rules
+from voltscope.sinks import upsert
 from voltscope.sources.tables import read_table
 
 
@@ -83,3 +87,34 @@ def graded_limit_anomalies(spark: SparkSession, folder: str, limit: float = rule
 
 def meter_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return baselines.meter_state(_readings(spark, folder))
+
+
+def inject_faults(spark: SparkSession, folder: str, p: float = 0.01, seed: int = 42, variant: str = faults.CURRENT) -> DataFrame:
+    """Labelled faults planted reproducibly in a share of the stored readings."""
+    return faults.inject_faults(_readings(spark, folder), p, seed, variant)
+
+
+def detector_backtest(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Detector results against faults planted in 1% of the stored readings."""
+    return faults.detector_backtest(faults.inject_faults(_readings(spark, folder), 0.01, seed))
+
+
+def incremental_detection(spark: SparkSession, folder: str, cut: int | None = None) -> DataFrame:
+    """Continue detection on the readings from seq ``cut`` on, from the state saved before it.
+
+    The state table of the earlier readings is written and read back, the new
+    batch is scored from it, and the updated state is upserted as the next
+    version (re-running the same batch rewrites the same version).
+    """
+    readings = _readings(spark, folder)
+    if cut is None:
+        row = readings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+        cut = (int(row["lo"]) + int(row["hi"]) + 1) // 2 if row["lo"] is not None else 0
+    root = work_dir(spark, "incremental_detection")
+    upsert.upsert(spark, root, incremental.state_of(readings.filter(F.col("seq") < cut)), ["meter_id"], 0)
+    state = upsert.read_latest(spark, root, schemas.METER_STATE)
+    anomalies, new_state = incremental.continue_detection(readings.filter(F.col("seq") >= cut), state)
+    anomalies = anomalies.persist()
+    anomalies.count()
+    upsert.upsert(spark, root, new_state, ["meter_id"], 1)
+    return anomalies
