@@ -117,6 +117,21 @@ def _status() -> Column:
     return F.when(t.isNull() | (t == "VOID"), F.lit(None).cast("string")).otherwise(_as_text("status"))
 
 
+def _rows_where(df: DataFrame, keep: Column, cols: list[Column]) -> DataFrame:
+    """Rows of ``cols`` where ``keep`` holds, parsing every payload once.
+
+    All outputs and the condition are computed in one projection, where the
+    parsed document is a shared subexpression.  The rows are then emitted by
+    a 0-or-1 element generator over those computed columns: unlike a filter,
+    it cannot be pushed below the projection, where it would re-parse the
+    JSON once per predicate.
+    """
+    projected = df.select(*cols, keep.alias("_keep"))
+    names = [c for c in projected.columns if c != "_keep"]
+    rows = F.when(F.col("_keep"), F.array(F.struct(*[F.col(c) for c in names])))
+    return projected.select(F.inline(rows))
+
+
 def _reading(ms: Column, meter_id: Column, numbers: dict[str, Column]) -> list[Column]:
     return [
         meter_id.alias("meter_id"),
@@ -133,9 +148,9 @@ def lenient_readings(messages: DataFrame, keep: tuple[str, ...] = ("seq",), valu
     readable = _is_object()
     for f in REQUIRED:
         readable = readable & _present(f)
-    d = d.filter(readable).withColumn("_ms", ms).filter(_in_range_ms(F.col("_ms")))
+    readable = readable & _in_range_ms(ms)
     numbers = {f: _lenient_double(f) for f in NUMERIC}
-    return d.select(*keep, *_reading(F.col("_ms"), _lenient_meter_id(), numbers))
+    return _rows_where(d, readable, [F.col(c) for c in keep] + _reading(ms, _lenient_meter_id(), numbers))
 
 
 def _failing_field() -> Column:
@@ -195,16 +210,16 @@ def validated(messages: DataFrame, value: str = "value") -> DataFrame:
 def strict_readings(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
     """Typed readings from the payloads that pass schema validation."""
     v = validated(messages, value)
-    return v.filter("_accepted").select(*keep, "meter_id", "timestamp", *NUMERIC, "status")
+    cols = [F.col(c) for c in (*keep, "meter_id", "timestamp", *NUMERIC, "status")]
+    return _rows_where(v, F.col("_accepted"), cols)
 
 
 def dead_letters(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
     """Every rejected payload, unchanged, with code, first failing field and reason."""
     v = validated(messages, value)
-    return v.filter(~F.col("_accepted")).select(
-        *keep, F.col(value).alias("value"), F.lit(DEAD_LETTER_CODE).alias("code"),
-        F.col("_field").alias("field"), F.col("_reason").alias("reason"),
-    )
+    cols = [*[F.col(c) for c in keep], F.col(value).alias("value"), F.lit(DEAD_LETTER_CODE).alias("code"),
+            F.col("_field").alias("field"), F.col("_reason").alias("reason")]
+    return _rows_where(v, ~F.col("_accepted"), cols)
 
 
 def routed(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
