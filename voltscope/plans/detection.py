@@ -118,3 +118,10 @@ def incremental_detection(spark: SparkSession, folder: str, cut: int | None = No
     anomalies.count()
     upsert.upsert(spark, root, new_state, ["meter_id"], 1)
     return anomalies
+
+
+def ml_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings flagged by a model trained on the earlier part of the stored history."""
+    from voltscope.operators.learned import learned_anomalies
+
+    return learned_anomalies(_readings(spark, folder))

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voltscope.config import work_dir
+from voltscope.functions.series import label, labels_key
 from voltscope.operators import alerts, metrics
+from voltscope.operators.baselines import span_micros
+from voltscope.schemas import METRIC_SAMPLE
 from voltscope.sources.tables import read_table
 
 
@@ -57,3 +62,65 @@ def alert_job_down(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.alert_consumer_lag(_samples(spark, folder))
+
+
+# Time range the dashboard shows.
+DASHBOARD_RANGE = "15 minutes"
+
+
+def _last_per_series(df: DataFrame, panel: str, value: str, labels_col, levels=None) -> DataFrame:
+    """Reduce a panel's rows to the latest value of each series, graded where the panel has thresholds."""
+    keyed = df.select(labels_col.alias("labels"), labels_key(labels_col).alias("_k"), "window_start",
+                      F.col(value).cast("double").alias("v"))
+    reduced = keyed.groupBy("_k").agg(F.any_value("labels").alias("labels"),
+                                      F.max_by("v", "window_start").alias("value"))
+    level = metrics.grade(F.col("value"), levels) if levels else F.lit(None).cast("string")
+    return reduced.select(F.lit(panel).alias("panel"), "labels", "value", level.alias("level"))
+
+
+def _map_of(*names: str):
+    return F.create_map(*[x for n in names for x in (F.lit(n), F.col(n))])
+
+
+def dashboard_refresh(spark: SparkSession, folder: str, span: str = DASHBOARD_RANGE) -> DataFrame:
+    """Evaluate the seven health panels over the last ``span``, reduce each series and grade it.
+
+    Each deployment (cluster) is observed over its own stretch of time, so
+    "now" is that deployment's latest scrape: a one-row-per-deployment
+    aggregate joined back on the cluster label (Spark broadcasts it when its
+    measured size allows).  The anomaly panel counts records per severity
+    over the last ``span`` of reading time.
+    """
+    span_us = span_micros(span)
+    tagged = _samples(spark, folder).withColumn("_cluster", label("cluster"))
+    latest = tagged.groupBy("_cluster").agg(F.max("ts").alias("_now"))
+    recent_path = work_dir(spark, "dashboard_refresh")
+    (tagged.join(latest, "_cluster")
+     .filter(F.unix_micros("ts") > F.unix_micros("_now") - F.lit(span_us))
+     .select("metric", "labels", "ts", "value")
+     .write.parquet(recent_path))
+    # The seven panels read the small recent slice, written once to the shared work folder.
+    recent = spark.read.schema(METRIC_SAMPLE).parquet(recent_path)
+    anomalies = read_table(spark, folder, "anomaly_events")
+    ts = F.col("original_event.timestamp")
+    last_seen = anomalies.agg(F.max(ts).alias("t")).first()["t"]
+    if last_seen is not None:
+        anomalies = anomalies.filter(F.unix_micros(ts) > F.lit(int(last_seen.timestamp() * 1e6) - span_us))
+    counts = metrics.anomaly_counts(anomalies, every=span).groupBy("severity").agg(
+        F.sum("anomalies").cast("double").alias("value"))
+    inout = metrics.records_in_out(recent)
+    panels = [
+        _last_per_series(metrics.ingestion_rate(recent), "ingestion_rate", "rate", F.col("labels")),
+        _last_per_series(metrics.latency_p99(recent), "latency_p99", "p99", F.col("labels"), metrics.LATENCY_LEVELS),
+        _last_per_series(inout, "records_in", "records_in", _map_of("cluster")),
+        _last_per_series(inout, "records_out", "records_out", _map_of("cluster")),
+        _last_per_series(metrics.error_rate(recent), "error_rate", "rate", F.col("labels"), metrics.ERROR_RATE_LEVELS),
+        counts.select(F.lit("anomaly_counts").alias("panel"), _map_of("severity").alias("labels"), "value",
+                      F.lit(None).cast("string").alias("level")),
+        _last_per_series(metrics.dead_letter_backlog(recent), "dead_letter_backlog", "backlog",
+                         _map_of("cluster", "consumergroup", "partition"), metrics.BACKLOG_LEVELS),
+    ]
+    out = panels[0]
+    for p in panels[1:]:
+        out = out.unionByName(p)
+    return out

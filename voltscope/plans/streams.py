@@ -155,3 +155,40 @@ def stream_detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     totals = upsert.read_latest(spark, f"{base}/totals",
                                 "events_processed long, readings_parsed long, anomalies_detected long")
     return summary_columns(totals)
+
+
+# Required ingestion-to-detection latency at the 99th percentile, in milliseconds.
+LATENCY_REQUIREMENT_MS = 100.0
+
+
+def detection_latency_p99(spark: SparkSession, folder: str, slices: int = 6) -> DataFrame:
+    """Measure the p99 delay from a payload's arrival to its anomaly's detection in the main job.
+
+    The payloads are replayed as ``slices`` arrivals, one micro-batch each.
+    A record waits for its micro-batch to be processed end to end, so its
+    ingestion-to-detection delay is its batch's trigger duration; the p99 is
+    taken over records (each batch weighted by its input rows).  The figures
+    come from the query's progress reports, one small record per batch.
+    """
+    base = work_dir(spark, "detection_latency_p99")
+    messages = read_table(spark, folder, "reading_messages")
+    replay.write_slices(messages, f"{base}/source", replay.seq_bounds(messages, slices))
+    source = read_stream_table(spark, f"{base}/source", "reading_messages", max_files_per_trigger=1)
+    query = jobs.anomaly_detection(source, f"{base}/anomalies", f"{base}/checkpoint", topic_folder=f"{base}/topics")
+    batches = [(int(p["batchId"]), int(p["numInputRows"]), float(p["durationMs"].get("triggerExecution", 0)))
+               for p in query.recentProgress if p["numInputRows"]]
+    per_batch = spark.createDataFrame(batches, "batch long, records long, duration_ms double")
+    # Records-weighted quantile over the (few) batches: the first duration whose
+    # cumulative record count reaches 99% of all records.
+    from pyspark.sql import Window
+
+    ordered = Window.orderBy("duration_ms", "batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = per_batch.select("duration_ms", "records", F.sum("records").over(ordered).alias("_cum"),
+                           F.sum("records").over(Window.partitionBy()).alias("_total"))
+    return cum.agg(
+        F.max("_total").alias("records"),
+        F.count(F.lit(1)).alias("batches"),
+        F.min(F.when(F.col("_cum") >= F.lit(0.99) * F.col("_total"), F.col("duration_ms"))).alias("p99_ms"),
+        F.max("duration_ms").alias("max_ms"),
+    ).select("records", "batches", "p99_ms", "max_ms", F.lit(LATENCY_REQUIREMENT_MS).alias("requirement_ms"),
+             (F.col("p99_ms") <= LATENCY_REQUIREMENT_MS).alias("meets_requirement"))
