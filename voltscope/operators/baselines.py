@@ -17,9 +17,9 @@ of the order and stitches the chunks back together exactly:
 * trailing span: time chunks at least one span wide, each preceded by the
   last span of the previous chunk as a halo.
 
-The hot-meter table is broadcast: it holds at most ``rows / split_rows``
-entries.  Meters below the bound take the plain single-window path, so for
-ordinary data the plan is one exchange by meter, one sort and one window.
+The hot-meter table is found by one aggregation and collected: it holds at
+most ``rows / split_rows`` entries and is broadcast.  When no meter is hot,
+the plan is the plain one: one exchange by meter, one sort and one window.
 """
 
 from __future__ import annotations
@@ -46,8 +46,14 @@ def _position(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
-def _tag_chunks(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1) -> DataFrame:
-    """Add ``_hot``, ``_lo``, ``_width`` and ``_chunk`` (0 for ordinary keys)."""
+def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1) -> DataFrame | None:
+    """Keys with more than ``split_rows`` rows, with their first position and chunk width; None if none.
+
+    One aggregation over (key, position) with map-side combining.  Its result
+    has at most rows / split_rows entries, so it is collected to the driver
+    and broadcast as a literal table; with no hot key the callers keep the
+    plain one-window plan.
+    """
     counts = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi")
     )
@@ -55,9 +61,17 @@ def _tag_chunks(df: DataFrame, key: str, pos: Column, split_rows: int, min_width
         F.lit(min_width).cast("long"),
         F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split_rows) / F.col("_cnt")).cast("long"),
     )
-    # At most rows / split_rows entries: a bounded broadcast.
-    hot = counts.filter(F.col("_cnt") > split_rows).select(key, "_lo", width.alias("_width"))
-    tagged = df.withColumn("_pos", pos).join(F.broadcast(hot), on=key, how="left")
+    hot = counts.filter(F.col("_cnt") > split_rows).select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width"))
+    rows = hot.collect()
+    if not rows:
+        return None
+    schema = T.StructType([df.schema[key], T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())])
+    return F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+
+
+def _tag_chunks(df: DataFrame, key: str, pos: Column, hot: DataFrame) -> DataFrame:
+    """Add ``_pos``, ``_lo``, ``_width``, ``_hot`` and ``_chunk`` (0 for ordinary keys)."""
+    tagged = df.withColumn("_pos", pos).join(hot, on=key, how="left")
     return tagged.select(
         *df.columns, "_pos", "_lo", "_width",
         F.col("_width").isNotNull().alias("_hot"),
@@ -84,7 +98,14 @@ def cumulative_stats(
     """Running count, mean and population stddev of ``value`` per ``key``, current row included."""
     cols = df.columns
     x = F.col(value)
-    tagged = _tag_chunks(df, key, _position(df, order[0]), split_rows)
+    pos = _position(df, order[0])
+    hot = _hot_keys(df, key, pos, split_rows)
+    if hot is None:
+        frame = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        n, s, q = F.count(F.lit(1)).over(frame), F.sum(x).over(frame), F.sum(x * x).over(frame)
+        out = df.select(*cols, n.alias("_n"), s.alias("_s"), q.alias("_q"))
+        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), keep_sums))
+    tagged = _tag_chunks(df, key, pos, hot)
     within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select(
         *cols, "_chunk",
@@ -125,7 +146,14 @@ def last_n_stats(
     cols = df.columns
     x = F.col(value)
     block = max(split_rows, n_last)
-    tagged = _tag_chunks(df, key, _position(df, order[0]), split_rows)
+    pos = _position(df, order[0])
+    hot_keys = _hot_keys(df, key, pos, split_rows)
+    if hot_keys is None:
+        frame = Window.partitionBy(key).orderBy(*order).rowsBetween(-(n_last - 1), Window.currentRow)
+        out = df.select(*cols, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
+                        F.sum(x * x).over(frame).alias("_q"))
+        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
+    tagged = _tag_chunks(df, key, pos, hot_keys)
 
     # Hot meters: a global index from a chunked row number, then blocks of
     # ``block`` positions, each with the ``n_last - 1`` rows before it as halo.
@@ -166,7 +194,15 @@ def trailing_time_stats(
     cols = df.columns
     x = F.col(value)
     span_us = span_micros(span)
-    tagged = _tag_chunks(df, key, F.unix_micros(F.col(time_col).cast("timestamp")), split_rows, min_width=span_us)
+    pos = F.unix_micros(F.col(time_col).cast("timestamp"))
+    hot = _hot_keys(df, key, pos, split_rows, min_width=span_us)
+    if hot is None:
+        frame = Window.partitionBy(key).orderBy("_pos").rangeBetween(-span_us, 0)
+        out = df.withColumn("_pos", pos).select(
+            *cols, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
+            F.sum(x * x).over(frame).alias("_q"))
+        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
+    tagged = _tag_chunks(df, key, pos, hot)
     chunk_end = F.col("_lo") + (F.col("_chunk") + 1) * F.col("_width")
     halo = tagged.filter(F.col("_hot") & (F.col("_pos") >= chunk_end - span_us)).select(
         *cols, "_pos", (F.col("_chunk") + 1).alias("_chunk"), F.lit(True).alias("_halo")
