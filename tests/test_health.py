@@ -102,3 +102,22 @@ def test_anomaly_counts_matches_sql(spark, data_root):
     folder = f"{data_root}/sf0.01"
     compare(health.anomaly_counts(spark, folder), duck(folder), health_sql.ANOMALY_COUNTS_SQL,
             ["severity", "window_start"])
+
+
+import pytest
+
+SQL_CASES = [
+    ("series_summary", health.series_summary, "SERIES_SUMMARY_SQL", ["metric", "labels"]),
+    ("ingestion_rate", health.ingestion_rate, "INGESTION_RATE_SQL", ["labels", "window_start"]),
+    ("error_rate", health.error_rate, "ERROR_RATE_SQL", ["labels", "window_start"]),
+    ("records_in_out", health.records_in_out, "RECORDS_IN_OUT_SQL", ["cluster", "window_start"]),
+    ("dead_letter_backlog", health.dead_letter_backlog, "DEAD_LETTER_BACKLOG_SQL",
+     ["cluster", "consumergroup", "partition", "window_start"]),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
+def test_health_matches_reference_sql(spark, data_root, sf, name, job, sql, key):
+    folder = f"{data_root}/{sf}"
+    compare(job(spark, folder), duck(folder), getattr(health_sql, sql), key)

@@ -10,7 +10,8 @@ Definitions:
   q * total, linearly interpolated from the previous bound.
 * windows are half-open and aligned to the epoch.
 
-Exact repeated samples count once.  Each per-window computation is planned
+Exact repeated samples count once; where one series has two different
+values at the same time, samples are ordered by (time, value).  Each per-window computation is planned
 around a single exchange on (metric, series, window): the de-duplication, the
 ``lag`` and the per-window aggregation all reuse it.  Series-window groups are
 bounded by the scrape interval, so no group can grow with the data.
@@ -133,7 +134,9 @@ def latency_p99(samples: DataFrame, every: str = "5 minutes") -> DataFrame:
 def _latest_per(samples: DataFrame, keys: list[Column], every: str) -> DataFrame:
     """Value of the latest usable sample per keys and window (max_by combines map-side)."""
     s = samples.filter(usable()).select(*keys, F.window("ts", every).alias("_w"), "ts", "value")
-    return s.groupBy(*[c for c in s.columns if c not in ("ts", "value")]).agg(F.max_by("value", "ts").alias("latest"))
+    # Two samples of one series at the same time: the larger value counts as the latest.
+    latest = F.max_by("value", F.struct("ts", "value"))
+    return s.groupBy(*[c for c in s.columns if c not in ("ts", "value")]).agg(latest.alias("latest"))
 
 
 def records_in_out(samples: DataFrame, every: str = "1 minute") -> DataFrame:
@@ -184,7 +187,7 @@ def series_summary(samples: DataFrame, start=None, stop=None) -> DataFrame:
     ok = usable()
     return distinct.groupBy("metric", "_sk").agg(
         F.any_value("labels").alias("labels"),
-        F.max_by(F.when(ok, F.col("value")), F.when(ok, F.col("ts"))).alias("last"),
+        F.max_by(F.when(ok, F.col("value")), F.when(ok, F.struct("ts", "value"))).alias("last"),
         F.max(F.when(ok, F.col("value"))).alias("max"),
         F.sum(F.when(ok, F.col("value"))).alias("sum"),
         F.count_if(ok).alias("samples"),

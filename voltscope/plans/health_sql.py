@@ -18,3 +18,62 @@ FROM (SELECT seq, original_event.meter_id AS meter_id, severity, anomaly_type, o
       FROM anomaly_events)
 GROUP BY meter_id, severity, time
 """
+
+_USABLE = "value IS NOT NULL AND (isfinite(value) OR isinf(value))"
+
+SERIES_SUMMARY_SQL = f"""
+SELECT metric, labels, arg_max(value, struct_pack(t := ts, v := value)) FILTER (WHERE {_USABLE}) AS last,
+       max(value) FILTER (WHERE {_USABLE}) AS max, sum(value) FILTER (WHERE {_USABLE}) AS sum,
+       count(*) FILTER (WHERE {_USABLE}) AS samples
+FROM (SELECT DISTINCT metric, labels, ts, value FROM metric_samples)
+GROUP BY metric, labels
+"""
+
+
+def _rate_sql(where: str) -> str:
+    return f"""
+SELECT labels, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       sum(step) / (epoch_us(max(ts)) - epoch_us(min(ts))) * 1e6 AS rate
+FROM (SELECT *, CASE WHEN prev IS NULL THEN 0 WHEN value >= prev THEN value - prev ELSE value END AS step
+      FROM (SELECT *, lag(value) OVER (PARTITION BY metric, labels, window_start ORDER BY ts, value) AS prev
+            FROM (SELECT DISTINCT metric, labels, ts::TIMESTAMP AS ts, value,
+                         time_bucket(INTERVAL 1 MINUTE, ts::TIMESTAMP) AS window_start
+                  FROM metric_samples WHERE {where} AND {_USABLE})))
+GROUP BY metric, labels, window_start
+HAVING count(*) >= 2 AND max(ts) > min(ts)
+"""
+
+
+INGESTION_RATE_SQL = _rate_sql(
+    "metric = 'kafka_topic_partition_current_offset' AND labels['topic'] = 'sensor-readings'")
+ERROR_RATE_SQL = _rate_sql("metric = 'flink_taskmanager_job_task_numRecordsOutErrors'")
+
+RECORDS_IN_OUT_SQL = f"""
+SELECT cluster, window_start, window_start + INTERVAL 1 MINUTE AS window_end,
+       sum(latest) FILTER (WHERE metric = 'flink_taskmanager_job_task_numRecordsIn') AS records_in,
+       sum(latest) FILTER (WHERE metric = 'flink_taskmanager_job_task_numRecordsOut') AS records_out
+FROM (SELECT metric, labels, labels['cluster'] AS cluster, time_bucket(INTERVAL 1 MINUTE, ts::TIMESTAMP) AS window_start,
+             arg_max(value, struct_pack(t := ts, v := value)) AS latest
+      FROM metric_samples
+      WHERE metric IN ('flink_taskmanager_job_task_numRecordsIn', 'flink_taskmanager_job_task_numRecordsOut') AND {_USABLE}
+      GROUP BY ALL)
+GROUP BY cluster, window_start
+"""
+
+DEAD_LETTER_BACKLOG_SQL = f"""
+WITH e AS (SELECT labels['cluster'] AS cluster, labels['partition'] AS partition,
+                  time_bucket(INTERVAL 1 MINUTE, ts::TIMESTAMP) AS window_start, arg_max(value, struct_pack(t := ts, v := value)) AS end_offset
+           FROM metric_samples
+           WHERE metric = 'kafka_topic_partition_current_offset' AND labels['topic'] = 'dead-letter-queue' AND {_USABLE}
+           GROUP BY ALL),
+     c AS (SELECT labels['cluster'] AS cluster, labels['consumergroup'] AS consumergroup, labels['partition'] AS partition,
+                  time_bucket(INTERVAL 1 MINUTE, ts::TIMESTAMP) AS window_start, arg_max(value, struct_pack(t := ts, v := value)) AS committed_offset
+           FROM metric_samples
+           WHERE metric = 'kafka_consumergroup_current_offset' AND labels['topic'] = 'dead-letter-queue' AND {_USABLE}
+           GROUP BY ALL)
+SELECT c.cluster, c.consumergroup, c.partition, c.window_start, e.end_offset, c.committed_offset,
+       e.end_offset - c.committed_offset AS backlog,
+       CASE WHEN e.end_offset - c.committed_offset >= 1000 THEN 'red'
+            WHEN e.end_offset - c.committed_offset >= 100 THEN 'yellow' ELSE 'green' END AS level
+FROM c JOIN e ON c.cluster = e.cluster AND c.partition = e.partition AND c.window_start = e.window_start
+"""
