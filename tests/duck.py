@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the stored tables and compare with Spark results."""
+"""Run expected-result SQL in DuckDB over the stored tables and compare with Spark results."""
 
 from __future__ import annotations
 
@@ -42,7 +42,7 @@ def close(a, b, tol=1e-6):
 
 
 def compare(spark_df, con, sql, key):
-    """Compare a Spark result with reference SQL, keyed by ``key`` columns."""
+    """Compare a Spark result with expected-result SQL, keyed by ``key`` columns."""
     cols = spark_df.columns
     got = {tuple(_norm(r[k]) for k in key): r for r in spark_df.collect()}
     cur = con.execute(sql)

@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, sf, name, job, sql, key):
+def test_matches_expected_sql(spark, data_root, sf, name, job, sql, key):
     folder = f"{data_root}/{sf}"
     compare(job(spark, folder), duck(folder), sql, key)
 

@@ -118,6 +118,6 @@ SQL_CASES = [
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql,key", SQL_CASES, ids=[c[0] for c in SQL_CASES])
-def test_health_matches_reference_sql(spark, data_root, sf, name, job, sql, key):
+def test_health_matches_expected_sql(spark, data_root, sf, name, job, sql, key):
     folder = f"{data_root}/{sf}"
     compare(job(spark, folder), duck(folder), getattr(health_sql, sql), key)

@@ -7,7 +7,7 @@ from voltscope.functions.payload_json import MILLIS, anomaly_payload
 from voltscope.plans import ingest
 from voltscope.sources import payloads
 
-# Made-up payloads: the base reading of the payload contract and damaged variants of it.
+# Made-up payloads: one well-formed reading and damaged variants of it.
 BASE = {"meter_id": "meter-0001", "timestamp": 1706729400123, "voltage": 240.0, "current": 10.0,
         "temperature": 25.0, "status": "FAILURE"}
 

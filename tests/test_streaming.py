@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
 from voltscope.operators import baselines, rules
-from voltscope.plans import detection, health, ingest, outputs, streams
+from voltscope.plans import health, ingest, outputs, streams
 from voltscope.sources import replay
 from voltscope.sources.tables import read_stream_table, read_table
 from voltscope.streaming import jobs

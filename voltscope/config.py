@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 # Settings every job in this package relies on.  UTC makes bucket folders and
 # epoch conversions independent of the machine; duplicate JSON keys resolve to
-# the last occurrence, as the payload contract requires.
+# the last occurrence, as the payload format requires.
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",

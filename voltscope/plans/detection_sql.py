@@ -1,4 +1,4 @@
-"""Reference SQL for the detection jobs, stated over the stored tables.
+"""SQL statements of what the detection jobs return, over the stored tables.
 
 A value is tested for NaN as "neither finite nor infinite", which also catches
 NaN encodings that a plain isnan() misses in DuckDB.

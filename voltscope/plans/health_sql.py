@@ -1,4 +1,4 @@
-"""Reference SQL for the health jobs that plain SQL states directly."""
+"""SQL statements of what the health jobs return, run by the tests in DuckDB."""
 
 ANOMALY_COUNTS_SQL = """
 SELECT severity,

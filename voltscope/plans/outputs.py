@@ -72,7 +72,7 @@ def publish_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def avro_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the readings as Avro under the contract schema; read the files back."""
+    """Export the readings as Avro under the agreed reading schema; read the files back."""
     out = work_dir(spark, "avro_export")
     avro.write_readings(read_table(spark, folder, "meter_readings"), out)
     return avro.read_readings(spark, out)

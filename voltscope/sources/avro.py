@@ -1,4 +1,4 @@
-"""Readings as Avro files under the contract schema.
+"""Readings as Avro files under the agreed reading schema.
 
 The writer schema is record SensorReading with meter_id (string), timestamp
 (long, timestamp-millis), voltage, current, temperature (double) and status
@@ -45,7 +45,7 @@ def _with_format(spark: SparkSession, use):
 
 
 def write_readings(readings: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write readings (seq dropped) as Avro with the contract writer schema."""
+    """Write readings (seq dropped) as Avro with the agreed writer schema."""
     rows = readings.select(
         F.col("meter_id"), F.date_trunc("millisecond", F.col("timestamp")).alias("timestamp"),
         "voltage", "current", "temperature", "status",
@@ -55,6 +55,6 @@ def write_readings(readings: DataFrame, path: str, mode: str = "overwrite") -> N
 
 
 def read_readings(spark: SparkSession, path: str) -> DataFrame:
-    """Typed readings from Avro files written under the contract schema."""
+    """Typed readings from Avro files written under the agreed reading schema."""
     df = _with_format(spark, lambda fmt: spark.read.format(fmt).option("avroSchema", READING_AVRO_SCHEMA).load(path))
     return df.select(*[F.col(f).cast(READING[f].dataType).alias(f) for f in READING_FIELDS])
