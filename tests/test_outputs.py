@@ -156,3 +156,20 @@ def test_publish_has_no_record_key(spark, data_root):
     got = outputs.publish_anomalies(spark, f"{data_root}/sf0.001")
     assert got.filter(F.col("record_key").isNotNull()).count() == 0
     assert got.count() == read_table(spark, f"{data_root}/sf0.001", "anomaly_events").count()
+
+
+@pytest.mark.parametrize("split_rows", [baselines.DEFAULT_SPLIT_ROWS, 97])
+def test_continuing_from_state_equals_full_history(spark, data_root, split_rows):
+    """In arrival order every earlier reading precedes the new batch, so both scans must agree."""
+    from voltscope.operators import rules
+
+    readings = read_table(spark, f"{data_root}/sf0.01", "meter_readings")
+    cut = 12000
+    state = incremental.state_of(readings.filter(F.col("seq") < cut))
+    got, _ = incremental.continue_detection(readings.filter(F.col("seq") >= cut), state, order=("seq",),
+                                            split_rows=split_rows)
+    full = rules.classify(baselines.cumulative_stats(readings, order=("seq",))).filter(F.col("seq") >= cut)
+    def key(df):
+        return {r.seq: (r.anomaly_type, None if r.deviation is None else round(r.deviation, 6)) for r in df.collect()}
+
+    assert key(got) == key(full) and len(key(got)) > 0

@@ -70,13 +70,15 @@ def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width:
 
 
 def _tag_chunks(df: DataFrame, key: str, pos: Column, hot: DataFrame) -> DataFrame:
-    """Add ``_pos``, ``_lo``, ``_width``, ``_hot`` and ``_chunk`` (0 for ordinary keys)."""
+    """Add ``_pos``, ``_lo``, ``_width``, ``_hot`` and ``_chunk`` (0 for ordinary keys and unplaced rows)."""
     tagged = df.withColumn("_pos", pos).join(hot, on=key, how="left")
     return tagged.select(
         *df.columns, "_pos", "_lo", "_width",
         F.col("_width").isNotNull().alias("_hot"),
-        F.when(F.col("_width").isNotNull(), F.floor((F.col("_pos") - F.col("_lo")) / F.col("_width")))
-        .otherwise(F.lit(0)).cast("long").alias("_chunk"),
+        F.coalesce(
+            F.when(F.col("_width").isNotNull(), F.floor((F.col("_pos") - F.col("_lo")) / F.col("_width"))),
+            F.lit(0),
+        ).cast("long").alias("_chunk"),
     )
 
 
@@ -94,30 +96,43 @@ def cumulative_stats(
     order: Sequence[str] = ("timestamp", "seq"),
     split_rows: int = DEFAULT_SPLIT_ROWS,
     keep_sums: bool = False,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
-    """Running count, mean and population stddev of ``value`` per ``key``, current row included."""
+    """Running count, mean and population stddev of ``value`` per ``key``, current row included.
+
+    ``initial`` (key, n, sum, sum_sq) is a saved state per key that the scan
+    starts from: it enters as a weighted first row of its key, so continuing
+    from a state needs no join and keeps the hot-key split.
+    """
     cols = df.columns
     x = F.col(value)
+    rows = df.select("*", F.lit(1).cast("long").alias("_w"), x.alias("_xs"), (x * x).alias("_xq"),
+                     F.lit(1).alias("_phase"))
+    if initial is not None:
+        prefix = initial.select(key, F.col("n").cast("long").alias("_w"), F.col("sum").alias("_xs"),
+                                F.col("sum_sq").alias("_xq"), F.lit(0).alias("_phase"))
+        rows = rows.unionByName(prefix, allowMissingColumns=True)
+    order_all = ("_phase", *order)
     pos = _position(df, order[0])
-    hot = _hot_keys(df, key, pos, split_rows)
+    hot = _hot_keys(rows, key, pos, split_rows)
     if hot is None:
-        frame = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        n, s, q = F.count(F.lit(1)).over(frame), F.sum(x).over(frame), F.sum(x * x).over(frame)
-        out = df.select(*cols, n.alias("_n"), s.alias("_s"), q.alias("_q"))
+        frame = Window.partitionBy(key).orderBy(*order_all).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = rows.select(*cols, "_phase", F.sum("_w").over(frame).alias("_n"), F.sum("_xs").over(frame).alias("_s"),
+                          F.sum("_xq").over(frame).alias("_q")).filter(F.col("_phase") == 1)
         return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), keep_sums))
-    tagged = _tag_chunks(df, key, pos, hot)
-    within = Window.partitionBy(key, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = _tag_chunks(rows, key, pos, hot)
+    within = Window.partitionBy(key, "_chunk").orderBy(*order_all).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.select(
-        *cols, "_chunk",
-        F.count(F.lit(1)).over(within).alias("_ln"),
-        F.sum(x).over(within).alias("_ls"),
-        F.sum(x * x).over(within).alias("_lq"),
-    )
+        *cols, "_chunk", "_phase",
+        F.sum("_w").over(within).alias("_ln"),
+        F.sum("_xs").over(within).alias("_ls"),
+        F.sum("_xq").over(within).alias("_lq"),
+    ).filter(F.col("_phase") == 1)
     before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         tagged.filter("_hot")
         .groupBy(key, "_chunk")
-        .agg(F.count(F.lit(1)).alias("_cn"), F.sum(x).alias("_cs"), F.sum(x * x).alias("_cq"))
+        .agg(F.sum("_w").alias("_cn"), F.sum("_xs").alias("_cs"), F.sum("_xq").alias("_cq"))
         .select(
             key, "_chunk",
             F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
@@ -125,6 +140,7 @@ def cumulative_stats(
             F.coalesce(F.sum("_cq").over(before), F.lit(0.0)).alias("_oq"),
         )
     )
+    # At most about 2 * rows / split_rows chunks of hot keys: a bounded broadcast.
     joined = local.join(F.broadcast(offsets), on=[key, "_chunk"], how="left")
     n = F.col("_ln") + F.coalesce(F.col("_on"), F.lit(0))
     s = F.col("_ls") + F.coalesce(F.col("_os"), F.lit(0.0))
