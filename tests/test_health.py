@@ -121,3 +121,16 @@ SQL_CASES = [
 def test_health_matches_expected_sql(spark, data_root, sf, name, job, sql, key):
     folder = f"{data_root}/{sf}"
     compare(job(spark, folder), duck(folder), getattr(health_sql, sql), key)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1", "odd"])
+def test_latency_p99_matches_expected_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    compare(health.latency_p99(spark, folder), duck(folder), health_sql.LATENCY_P99_SQL, ["labels", "window_start"])
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_health_levels_match_expected_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    compare(health.health_levels(spark, folder), duck(folder), health_sql.HEALTH_LEVELS_SQL,
+            ["measure", "labels", "window_start"])

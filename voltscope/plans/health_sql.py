@@ -77,3 +77,53 @@ SELECT c.cluster, c.consumergroup, c.partition, c.window_start, e.end_offset, c.
             WHEN e.end_offset - c.committed_offset >= 100 THEN 'yellow' ELSE 'green' END AS level
 FROM c JOIN e ON c.cluster = e.cluster AND c.partition = e.partition AND c.window_start = e.window_start
 """
+
+
+def _increase_sql(where: str, every: str) -> str:
+    """Counter increase per series and window (two samples at least), as (metric, labels, window_start, increase)."""
+    return f"""
+SELECT metric, labels, window_start, sum(step) AS increase
+FROM (SELECT *, CASE WHEN prev IS NULL THEN 0 WHEN value >= prev THEN value - prev ELSE value END AS step
+      FROM (SELECT *, lag(value) OVER (PARTITION BY metric, labels, window_start ORDER BY ts, value) AS prev
+            FROM (SELECT DISTINCT metric, labels, ts::TIMESTAMP AS ts, value,
+                         time_bucket(INTERVAL {every}, ts::TIMESTAMP) AS window_start
+                  FROM metric_samples WHERE {where} AND {_USABLE})))
+GROUP BY metric, labels, window_start
+HAVING count(*) >= 2
+"""
+
+
+LATENCY_P99_SQL = f"""
+WITH inc AS ({_increase_sql("metric = 'flink_taskmanager_job_latency_source_id_latency_bucket'", "5 MINUTE")}),
+b AS (SELECT map_from_entries(list_filter(map_entries(labels), lambda e: e.key <> 'le')) AS glabels, window_start,
+             CASE WHEN labels['le'] = '+Inf' THEN 'Infinity'::DOUBLE ELSE TRY_CAST(labels['le'] AS DOUBLE) END AS bound,
+             increase
+      FROM inc),
+o AS (SELECT *, coalesce(lag(bound) OVER w, 0) AS pb, coalesce(lag(increase) OVER w, 0) AS pi,
+             max(increase) FILTER (WHERE bound = 'Infinity'::DOUBLE) OVER g AS total,
+             max(bound) FILTER (WHERE bound <> 'Infinity'::DOUBLE) OVER g AS maxb
+      FROM b WHERE bound IS NOT NULL
+      WINDOW w AS (PARTITION BY glabels, window_start ORDER BY bound), g AS (PARTITION BY glabels, window_start)),
+c AS (SELECT glabels, window_start, arg_min(struct_pack(bound := bound, increase := increase, pb := pb, pi := pi,
+             total := total, maxb := maxb), bound) AS c
+      FROM o WHERE total IS NOT NULL AND increase >= 0.99 * total GROUP BY glabels, window_start)
+SELECT glabels AS labels, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CASE WHEN c.total = 0 THEN NULL
+            WHEN c.bound = 'Infinity'::DOUBLE THEN c.maxb
+            ELSE c.pb + (c.bound - c.pb) * (0.99 * c.total - c.pi) / (c.increase - c.pi) END AS p99
+FROM c
+"""
+
+HEALTH_LEVELS_SQL = f"""
+SELECT 'latency_p99' AS measure, labels, window_start, p99 AS value,
+       CASE WHEN p99 IS NULL THEN NULL WHEN p99 >= 100 THEN 'red' WHEN p99 >= 50 THEN 'yellow' ELSE 'green' END AS level
+FROM ({LATENCY_P99_SQL})
+UNION ALL
+SELECT 'error_rate', labels, window_start, rate,
+       CASE WHEN rate IS NULL THEN NULL WHEN rate >= 1 THEN 'red' ELSE 'green' END
+FROM ({ERROR_RATE_SQL})
+UNION ALL
+SELECT 'dead_letter_backlog', MAP(['cluster', 'consumergroup', 'partition'], [cluster, consumergroup, partition]),
+       window_start, backlog, level
+FROM ({DEAD_LETTER_BACKLOG_SQL})
+"""
