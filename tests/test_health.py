@@ -134,3 +134,16 @@ def test_health_levels_match_expected_sql(spark, data_root, sf):
     folder = f"{data_root}/{sf}"
     compare(health.health_levels(spark, folder), duck(folder), health_sql.HEALTH_LEVELS_SQL,
             ["measure", "labels", "window_start"])
+
+
+ALERT_CASES = [
+    ("alert_job_down", health.alert_job_down, "ALERT_JOB_DOWN_SQL", ["labels", "started_at"]),
+    ("alert_consumer_lag", health.alert_consumer_lag, "ALERT_CONSUMER_LAG_SQL", ["cluster", "consumergroup", "started_at"]),
+]
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+@pytest.mark.parametrize("name,job,sql,key", ALERT_CASES, ids=[c[0] for c in ALERT_CASES])
+def test_alerts_match_expected_sql(spark, data_root, sf, name, job, sql, key):
+    folder = f"{data_root}/{sf}"
+    compare(job(spark, folder), duck(folder), getattr(health_sql, sql), key)

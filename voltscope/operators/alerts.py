@@ -25,15 +25,19 @@ DEFAULT_MAX_GAP_S = 60
 
 
 def sustained_runs(df: DataFrame, series: Sequence[str], flag: str, hold_s: float,
-                   ts: str = "ts", max_gap_s: float = DEFAULT_MAX_GAP_S, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per run of true ``flag`` values lasting at least ``hold_s`` seconds."""
-    w = Window.partitionBy(*series).orderBy(ts)
+                   ts: str = "ts", max_gap_s: float = DEFAULT_MAX_GAP_S, carry: Sequence[str] = (),
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
+    """One row per run of true ``flag`` values lasting at least ``hold_s`` seconds.
+
+    ``tiebreak`` orders samples that share a time (for example by value).
+    """
+    w = Window.partitionBy(*series).orderBy(ts, *tiebreak)
     prev_ts = F.lag(ts).over(w)
     prev_flag = F.lag(flag).over(w)
     gap = (micros(ts) - micros(prev_ts)) > F.lit(int(max_gap_s * 1e6))
     starts = F.col(flag) & (F.coalesce(~prev_flag, F.lit(True)) | F.coalesce(gap, F.lit(True)))
-    marked = df.select(*series, *carry, ts, flag, starts.alias("_starts"))
-    running = Window.partitionBy(*series).orderBy(ts).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = df.select(*series, *carry, *tiebreak, ts, flag, starts.alias("_starts"))
+    running = Window.partitionBy(*series).orderBy(ts, *tiebreak).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = marked.withColumn("_run", F.max(F.when(F.col("_starts"), F.col(ts))).over(running)).filter(F.col(flag))
     fired = F.when(micros(ts) - micros("_run") >= F.lit(int(hold_s * 1e6)), F.col(ts))
     return (
@@ -53,7 +57,7 @@ def alert_job_down(samples: DataFrame, job: str = "flink-jobmanager", hold_s: fl
     """Critical: the liveness gauge of the stream job stays at zero for ``hold_s`` seconds."""
     up = samples.filter((F.col("metric") == M.UP) & (label("job") == job))
     s = _distinct_series_samples(up).withColumn("_down", F.coalesce(F.col("value") == 0, F.lit(False)))
-    runs = sustained_runs(s, ["metric", "_sk"], "_down", hold_s, carry=["labels"])
+    runs = sustained_runs(s, ["metric", "_sk"], "_down", hold_s, carry=["labels"], tiebreak=["value"])
     return runs.select("labels", "started_at", "fired_at", "last_seen_at")
 
 

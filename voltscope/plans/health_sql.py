@@ -127,3 +127,44 @@ SELECT 'dead_letter_backlog', MAP(['cluster', 'consumergroup', 'partition'], [cl
        window_start, backlog, level
 FROM ({DEAD_LETTER_BACKLOG_SQL})
 """
+
+
+def _runs_sql(source: str, series: str, flag: str, hold_s: int, order: str = "ts", carry: str = "") -> str:
+    """Runs of true ``flag`` samples at most 60 s apart lasting ``hold_s``: started_at, fired_at, last_seen_at."""
+    carry_sel = f"any_value({carry}) AS {carry}, " if carry else ""
+    return f"""
+SELECT {series}, {carry_sel}run AS started_at,
+       min(ts) FILTER (WHERE epoch_us(ts) - epoch_us(run) >= {hold_s * 1_000_000}) AS fired_at,
+       max(ts) AS last_seen_at
+FROM (SELECT *, max(CASE WHEN starts THEN ts END) OVER (PARTITION BY {series} ORDER BY {order}
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+      FROM (SELECT *, {flag} AND (coalesce(NOT prev_flag, true)
+                                  OR coalesce(epoch_us(ts) - epoch_us(prev_ts) > 60000000, true)) AS starts
+            FROM (SELECT *, lag(ts) OVER w AS prev_ts, lag({flag}) OVER w AS prev_flag
+                  FROM ({source}) WINDOW w AS (PARTITION BY {series} ORDER BY {order}))))
+WHERE {flag}
+GROUP BY {series}, run
+HAVING fired_at IS NOT NULL
+"""
+
+
+ALERT_JOB_DOWN_SQL = f"""
+SELECT labels, started_at, fired_at, last_seen_at FROM ({_runs_sql(
+    "SELECT *, coalesce(value = 0, false) AS down FROM (SELECT DISTINCT metric, labels, ts::TIMESTAMP AS ts, value "
+    "FROM metric_samples WHERE metric = 'up' AND labels['job'] = 'flink-jobmanager')",
+    "metric, labels", "down", 60, order="ts, value NULLS FIRST")})
+"""
+
+ALERT_CONSUMER_LAG_SQL = f"""
+WITH c AS (SELECT DISTINCT labels['cluster'] AS cluster, labels['consumergroup'] AS consumergroup, labels['topic'] AS topic,
+                  labels['partition'] AS part, ts::TIMESTAMP AS ts, value AS committed
+           FROM metric_samples WHERE metric = 'kafka_consumergroup_current_offset' AND {_USABLE}),
+     e AS (SELECT DISTINCT labels['cluster'] AS cluster, labels['topic'] AS topic, labels['partition'] AS part,
+                  ts::TIMESTAMP AS ts, value AS end_offset
+           FROM metric_samples WHERE metric = 'kafka_topic_partition_current_offset' AND {_USABLE}),
+     l AS (SELECT c.cluster, c.consumergroup, c.ts, sum(e.end_offset - c.committed) AS lag
+           FROM c JOIN e ON c.cluster = e.cluster AND c.topic = e.topic AND c.part = e.part AND c.ts = e.ts
+           GROUP BY ALL)
+SELECT cluster, consumergroup, started_at, fired_at, last_seen_at FROM ({_runs_sql(
+    "SELECT *, coalesce(lag > 1000, false) AS high FROM l", "cluster, consumergroup", "high", 300)})
+"""
