@@ -147,3 +147,10 @@ ALERT_CASES = [
 def test_alerts_match_expected_sql(spark, data_root, sf, name, job, sql, key):
     folder = f"{data_root}/{sf}"
     compare(job(spark, folder), duck(folder), getattr(health_sql, sql), key)
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_anomaly_rate_alert_matches_expected_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    compare(health.alert_anomaly_rate(spark, folder), duck(folder), health_sql.ALERT_ANOMALY_RATE_SQL,
+            ["labels", "started_at"])

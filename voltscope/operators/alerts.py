@@ -64,9 +64,10 @@ def alert_job_down(samples: DataFrame, job: str = "flink-jobmanager", hold_s: fl
 def windowed_rate_at_samples(samples: DataFrame, span_s: float) -> DataFrame:
     """For every sample at time t, the counter rate over its series' samples in (t - span, t]."""
     s = _distinct_series_samples(samples.filter(usable())).withColumn("_pos", micros("ts"))
-    ordered = Window.partitionBy("metric", "_sk").orderBy("_pos")
-    s = s.withColumn("_step", counter_step(F.lag("value").over(ordered), F.col("value")))
-    frame = ordered.rangeBetween(-(int(span_s * 1e6) - 1), 0)
+    # Consecutive samples by (time, value); the rate frame is a range over time alone.
+    stepping = Window.partitionBy("metric", "_sk").orderBy("_pos", "value")
+    s = s.withColumn("_step", counter_step(F.lag("value").over(stepping), F.col("value")))
+    frame = Window.partitionBy("metric", "_sk").orderBy("_pos").rangeBetween(-(int(span_s * 1e6) - 1), 0)
     first_pos = F.min("_pos").over(frame)
     n = F.count(F.lit(1)).over(frame)
     steps = F.sum("_step").over(frame) - F.first("_step").over(frame)
@@ -79,7 +80,7 @@ def alert_anomaly_rate(samples: DataFrame, threshold: float = 10.0, span_s: floa
     """Warn when a deployment's anomaly rate over five minutes stays above ``threshold`` per second."""
     rates = windowed_rate_at_samples(samples.filter(F.col("metric") == M.ANOMALIES_TOTAL), span_s)
     flagged = rates.withColumn("_high", F.coalesce(F.col("rate") > threshold, F.lit(False)))
-    runs = sustained_runs(flagged, ["metric", "_sk"], "_high", hold_s, carry=["labels"])
+    runs = sustained_runs(flagged, ["metric", "_sk"], "_high", hold_s, carry=["labels"], tiebreak=["value"])
     return runs.select("labels", "started_at", "fired_at", "last_seen_at")
 
 

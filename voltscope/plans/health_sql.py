@@ -168,3 +168,18 @@ WITH c AS (SELECT DISTINCT labels['cluster'] AS cluster, labels['consumergroup']
 SELECT cluster, consumergroup, started_at, fired_at, last_seen_at FROM ({_runs_sql(
     "SELECT *, coalesce(lag > 1000, false) AS high FROM l", "cluster, consumergroup", "high", 300)})
 """
+
+ALERT_ANOMALY_RATE_SQL = f"""
+WITH s AS (SELECT DISTINCT metric, labels, ts::TIMESTAMP AS ts, value FROM metric_samples
+           WHERE metric = 'anomaly_detection_anomalies_total' AND {_USABLE}),
+st AS (SELECT *, CASE WHEN prev IS NULL THEN 0 WHEN value >= prev THEN value - prev ELSE value END AS step
+       FROM (SELECT *, lag(value) OVER (PARTITION BY metric, labels ORDER BY ts, value) AS prev FROM s)),
+fr AS (SELECT *, sum(step) OVER f - first_value(step) OVER f AS steps, min(ts) OVER f AS first_ts, count(*) OVER f AS n
+       FROM st WINDOW f AS (PARTITION BY metric, labels ORDER BY ts
+                            RANGE BETWEEN INTERVAL 299999999 MICROSECOND PRECEDING AND CURRENT ROW)),
+r AS (SELECT *, coalesce(CASE WHEN n >= 2 AND ts > first_ts
+                              THEN steps / ((epoch_us(ts) - epoch_us(first_ts)) / 1e6) END > 10, false) AS high
+      FROM fr)
+SELECT labels, started_at, fired_at, last_seen_at FROM ({_runs_sql("SELECT * FROM r", "metric, labels", "high", 120,
+                                                                   order="ts, value")})
+"""
