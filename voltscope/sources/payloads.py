@@ -45,12 +45,14 @@ def _decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     cols = [doc.alias("_doc")]
     out = messages.select("*", *cols)
     fields = [F.variant_get(F.col("_doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in FIELD_ORDER]
-    out = out.select("*", F.schema_of_variant(F.col("_doc")).alias("_dt"), *fields)
+    # A parsed document is an object exactly when its text starts with "{".
+    is_obj = F.col("_doc").isNotNull() & F.col(value).rlike(r"^[ \t\r\n]*\{")
+    out = out.select("*", is_obj.alias("_obj"), *fields)
     return out.select("*", *[F.schema_of_variant(F.col(f"_v_{f}")).alias(f"_t_{f}") for f in FIELD_ORDER])
 
 
 def _is_object() -> Column:
-    return F.coalesce(F.col("_dt").startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.col("_obj"), F.lit(False))
 
 
 def _present(f: str) -> Column:
@@ -183,7 +185,7 @@ def _reason(value: str) -> Column:
     return (
         F.when(F.col(value).isNull(), F.lit("payload is null"))
         .when(F.col("_doc").isNull(), F.lit("payload is not valid JSON"))
-        .when(~_is_object(), F.concat(F.lit("payload is not a JSON object but "), F.col("_dt")))
+        .when(~_is_object(), F.concat(F.lit("payload is not a JSON object but "), F.schema_of_variant(F.col("_doc"))))
         .when(F.col("_failing_type").isNull(), F.concat(F.lit("required field "), field, F.lit(" is missing")))
         .otherwise(F.concat(F.lit("field "), field, F.lit(" must be "), expected, F.lit(", got "), found))
     )
