@@ -18,3 +18,11 @@ def test_late_reading_classes_cover_every_reading(spark, data_root):
     classes = F.col("ahead") + F.col("on_time") + F.col("minutes") + F.col("hours") + F.col("days")
     assert got.filter(classes != F.col("readings")).count() == 0
     assert got.agg(F.sum("readings")).first()[0] == ingest.parse_readings(spark, folder).count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_meter_id_variants_match_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    got = reports.meter_id_variants(spark, folder)
+    compare(got, duck(folder), reports_sql.METER_ID_VARIANTS_SQL, ["meter_id"])
+    assert got.count() > 0

@@ -15,3 +15,12 @@ SELECT meter_id, timestamp::DATE AS day, count(*) AS readings,
 FROM ({_CLASSIFIED.format(stats=_CUMULATIVE)})
 GROUP BY ALL
 """
+
+METER_ID_VARIANTS_SQL = """
+SELECT * FROM (
+  SELECT lower(trim(meter_id)) AS normalized_id, meter_id, readings,
+         count(*) OVER (PARTITION BY lower(trim(meter_id))) AS spellings,
+         sum(readings) OVER (PARTITION BY lower(trim(meter_id))) AS total_readings
+  FROM (SELECT meter_id, count(*) AS readings FROM meter_readings GROUP BY meter_id))
+WHERE spellings > 1
+"""
