@@ -26,3 +26,11 @@ def test_meter_id_variants_match_sql(spark, data_root, sf):
     got = reports.meter_id_variants(spark, folder)
     compare(got, duck(folder), reports_sql.METER_ID_VARIANTS_SQL, ["meter_id"])
     assert got.count() > 0
+
+
+@pytest.mark.parametrize("sf,split_rows", [("sf0.01", 2_000_000), ("sf0.01", 97), ("odd", 2_000_000)])
+def test_outage_intervals_match_sql(spark, data_root, sf, split_rows):
+    folder = f"{data_root}/{sf}"
+    got = reports.meter_outage_intervals(spark, folder, split_rows=split_rows)
+    compare(got, duck(folder), reports_sql.METER_OUTAGE_INTERVALS_SQL, ["meter_id", "first_seq"])
+    assert got.count() > 0

@@ -24,3 +24,14 @@ SELECT * FROM (
   FROM (SELECT meter_id, count(*) AS readings FROM meter_readings GROUP BY meter_id))
 WHERE spellings > 1
 """
+
+METER_OUTAGE_INTERVALS_SQL = """
+SELECT meter_id, min(timestamp) AS started_at, max(timestamp) AS ended_at,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS duration_s,
+       count(*) AS readings, arg_min(seq, (timestamp, seq)) AS first_seq
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY timestamp, seq)
+                - row_number() OVER (PARTITION BY meter_id, is_zero ORDER BY timestamp, seq) AS island
+      FROM (SELECT *, voltage = 0.0 AND (isfinite(voltage) OR isinf(voltage)) AS is_zero FROM meter_readings))
+WHERE is_zero
+GROUP BY meter_id, island
+"""
