@@ -8,7 +8,11 @@ first gives one row: ``started_at`` (its first sample), ``fired_at`` (the
 first sample at least ``hold`` after the start) and ``last_seen_at``.
 
 Runs are found with ``lag`` and a running ``max`` over one window per series;
-the grouping that follows reuses the window's partitioning.
+the grouping that follows reuses the window's partitioning.  A series is one
+scrape target sampled at a fixed interval, so its length is bounded by the
+observed time span divided by the scrape interval (about 80,000 samples for
+two weeks at 15 s) however many deployments are monitored: more data means
+more series, not longer ones.
 """
 
 from __future__ import annotations
