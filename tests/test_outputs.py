@@ -173,3 +173,23 @@ def test_continuing_from_state_equals_full_history(spark, data_root, split_rows)
         return {r.seq: (r.anomaly_type, None if r.deviation is None else round(r.deviation, 6)) for r in df.collect()}
 
     assert key(got) == key(full) and len(key(got)) > 0
+
+
+def test_merge_on_read_upsert_with_compaction(spark):
+    from voltscope.sinks.upsert import COMPACT_EVERY
+
+    root = work_dir(spark, "test_merge_on_read")
+    schema = "k string, v long, seq long"
+    expected = {}
+    for version in range(COMPACT_EVERY + 3):
+        # Made-up keyed updates: key k<i> gets the value of the latest version that touched it.
+        rows = [(f"k{(version + j) % 5}", version * 10 + j, version * 10 + j) for j in range(2)]
+        for k, v, _ in rows:
+            expected[k] = v
+        upsert.upsert(spark, root, spark.createDataFrame(rows, schema), ["k"], version, order="seq")
+        if version == 2:
+            upsert.upsert(spark, root, spark.createDataFrame(rows, schema), ["k"], version, order="seq")
+    got = {r.k: r.v for r in upsert.read_merged(spark, root, schema, ["k"], order="seq").collect()}
+    assert got == expected
+    snapshots = [v for v in range(COMPACT_EVERY + 3) if v and v % COMPACT_EVERY == 0]
+    assert snapshots == [COMPACT_EVERY]

@@ -113,7 +113,8 @@ def incremental_detection(spark: SparkSession, folder: str, cut: int | None = No
     root = work_dir(spark, "incremental_detection")
     upsert.upsert(spark, root, incremental.state_of(readings.filter(F.col("seq") < cut)), ["meter_id"], 0)
     state = upsert.read_latest(spark, root, schemas.METER_STATE)
-    anomalies, new_state = incremental.continue_detection(readings.filter(F.col("seq") >= cut), state)
+    anomalies, new_state = incremental.continue_detection(readings.filter(F.col("seq") >= cut), state,
+                                                          changed_only=True)
     anomalies = anomalies.persist()
     anomalies.count()
     upsert.upsert(spark, root, new_state, ["meter_id"], 1)

@@ -138,7 +138,7 @@ def stream_anomaly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts per severity and minute kept up to date as anomaly records stream in."""
     base = work_dir(spark, "stream_anomaly_counts")
     jobs.anomaly_counts(table_stream(spark, folder, "anomaly_events"), f"{base}/counts", f"{base}/checkpoint")
-    return upsert.read_latest(spark, f"{base}/counts", jobs.COUNTS_SCHEMA)
+    return upsert.read_merged(spark, f"{base}/counts", jobs.COUNTS_SCHEMA, ["severity", "window_start"])
 
 
 def anomaly_points_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +147,7 @@ def anomaly_points_upsert(spark: SparkSession, folder: str) -> DataFrame:
     jobs.points_upsert(table_stream(spark, folder, "anomaly_events"), f"{base}/points", f"{base}/checkpoint")
     schema = ("measurement string, meter_id string, severity string, anomaly_type string, voltage double, "
               "time timestamp, seq long")
-    return upsert.read_latest(spark, f"{base}/points", schema).drop("seq")
+    return upsert.read_merged(spark, f"{base}/points", schema, ["meter_id", "severity", "time"], order="seq").drop("seq")
 
 
 def stream_detection_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,8 +155,8 @@ def stream_detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream_detection_summary")
     jobs.detection_summary(table_stream(spark, folder, "reading_messages"), f"{base}/state", f"{base}/totals",
                            f"{base}/checkpoint")
-    totals = upsert.read_latest(spark, f"{base}/totals",
-                                "events_processed long, readings_parsed long, anomalies_detected long")
+    totals = upsert.read_version(spark, f"{base}/totals",
+                                 "events_processed long, readings_parsed long, anomalies_detected long")
     return summary_columns(totals)
 
 

@@ -1,11 +1,14 @@
-"""Keyed tables updated by upsert, one immutable version per update.
-
-Version ``v`` is written from the latest version below ``v`` and the
-updates, so re-running an update (a replayed micro-batch) rewrites the same
-version with the same content.  Without a transactional table format on the
-classpath this gives idempotent merges on any shared file system; each
-merge rewrites the table, which suits the small keyed tables kept here
-(per-meter state, window counts, point tables).
+"""Keyed tables updated by upsert, merged on read.
+
+Each update (a micro-batch) writes only its own rows, under its version
+number; re-running an update rewrites the same folder with the same rows, so
+replays are idempotent.  Reading merges: per key, the row of the highest
+version wins (or, with ``order``, the row with the highest ``order`` value).
+Every ``COMPACT_EVERY`` versions the merged table is also written as a
+snapshot, and reads start from the latest snapshot, so a read touches at
+most one snapshot and ``COMPACT_EVERY - 1`` small update folders.  Writes
+therefore cost O(update), not O(table), on any shared file system and
+without a transactional table format on the classpath.
 """
 
 from __future__ import annotations
@@ -15,7 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_PREFIX = "v="
+COMPACT_EVERY = 16
+_UPDATE = "v="
+_SNAPSHOT = "snapshot="
 
 
 def _fs(spark: SparkSession, root: str):
@@ -24,48 +29,74 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed versions under ``root`` (folders holding a _SUCCESS marker)."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
     fs, path = _fs(spark, root)
     if not fs.exists(path):
         return []
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.append(int(name[len(_PREFIX):]))
+                found.append(int(name[len(prefix):]))
     return sorted(found)
 
 
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed update versions under ``root``."""
+    return _committed(spark, root, _UPDATE)
+
+
 def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{_PREFIX}{version:012d}"
+    return f"{root.rstrip('/')}/{_UPDATE}{version:012d}"
 
 
-def read_latest(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:
+def _snapshot_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{_SNAPSHOT}{version:012d}"
+
+
+def read_version(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:
+    """The latest single version below ``below``, for tables rewritten whole (such as running totals)."""
     vs = [v for v in versions(spark, root) if below is None or v < below]
-    if not vs:
+    return spark.read.schema(schema).parquet(version_path(root, vs[-1])) if vs else None
+
+
+def read_merged(spark: SparkSession, root: str, schema, keys: Sequence[str], order: str | None = None,
+                below: int | None = None) -> DataFrame | None:
+    """The table as of versions below ``below``: one row per key, the latest update winning."""
+    snaps = [s for s in _committed(spark, root, _SNAPSHOT) if below is None or s < below]
+    base = snaps[-1] if snaps else -1
+    updates = [v for v in versions(spark, root) if v > base and (below is None or v < below)]
+    parts = []
+    if snaps:
+        parts.append(spark.read.schema(schema).parquet(_snapshot_path(root, base)).withColumn("_v", F.lit(base)))
+    for v in updates:
+        parts.append(spark.read.schema(schema).parquet(version_path(root, v)).withColumn("_v", F.lit(v)))
+    if not parts:
         return None
-    return spark.read.schema(schema).parquet(version_path(root, vs[-1]))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    if not updates:
+        return rows.drop("_v")
+    rank = F.struct(F.col(order), F.col("_v")) if order else F.col("_v")
+    cols = [c for c in schema.fieldNames() if c not in keys] if hasattr(schema, "fieldNames") else \
+        [c for c in rows.columns if c not in (*keys, "_v")]
+    best = rows.groupBy(*keys).agg(F.max_by(F.struct(*cols), rank).alias("_row"))
+    return best.select(*keys, "_row.*").select(*[c for c in rows.columns if c != "_v"])
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], version: int,
            order: str | None = None) -> None:
-    """Write version ``version``: previous rows whose key is not updated, plus the updates.
-
-    With ``order``, a key keeps the row with the highest ``order`` value among
-    the previous row and the updates (last arrival wins).
-    """
-    previous = read_latest(spark, root, updates.schema, below=version)
-    merged = updates
-    if previous is not None:
-        if order is None:
-            merged = previous.join(updates.select(*keys), on=list(keys), how="left_anti").unionByName(updates)
-        else:
-            merged = previous.unionByName(updates)
-    if order is not None:
-        cols = [c for c in merged.columns if c not in keys]
-        best = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_row"))
-        merged = best.select(*keys, "_row.*").select(*updates.columns)
-    merged.write.mode("overwrite").parquet(version_path(root, version))
+    """Record ``updates`` as version ``version``; every COMPACT_EVERY versions also write a merged snapshot."""
+    updates.write.mode("overwrite").parquet(version_path(root, version))
+    if version > 0 and version % COMPACT_EVERY == 0:
+        merged = read_merged(spark, root, updates.schema, keys, order, below=version + 1)
+        merged.write.mode("overwrite").parquet(_snapshot_path(root, version))
+
+
+def read_latest(spark: SparkSession, root: str, schema, keys: Sequence[str] = ("meter_id",),
+                below: int | None = None, order: str | None = None) -> DataFrame | None:
+    """The merged table (keyed by ``keys``) as of versions below ``below``."""
+    return read_merged(spark, root, schema, keys, order, below)

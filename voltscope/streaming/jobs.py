@@ -198,14 +198,14 @@ def detection_summary(messages: DataFrame, state_root: str, totals_root: str, ch
         try:
             parsed = payloads.lenient_readings(batch, keep=("seq",))
             state = upsert.read_latest(spark, state_root, METER_STATE, below=batch_id)
-            anomalies, new_state = continue_detection(parsed, state, order=("seq",))
+            anomalies, new_state = continue_detection(parsed, state, order=("seq",), changed_only=True)
             counts = (batch.select(F.lit(1).alias("m"), F.lit(0).alias("p"), F.lit(0).alias("a"))
                       .unionByName(parsed.select(F.lit(0).alias("m"), F.lit(1).alias("p"), F.lit(0).alias("a")))
                       .unionByName(anomalies.select(F.lit(0).alias("m"), F.lit(0).alias("p"), F.lit(1).alias("a")))
                       .agg(F.sum("m").cast("long").alias("events_processed"),
                            F.sum("p").cast("long").alias("readings_parsed"),
                            F.sum("a").cast("long").alias("anomalies_detected")))
-            previous = upsert.read_latest(spark, totals_root, totals_schema, below=batch_id)
+            previous = upsert.read_version(spark, totals_root, totals_schema, below=batch_id)
             if previous is not None:
                 counts = previous.unionByName(counts).agg(
                     *[F.sum(c).cast("long").alias(c) for c in ("events_processed", "readings_parsed", "anomalies_detected")])
