@@ -3,7 +3,8 @@
 Jobs that write (archives, streaming checkpoints, state tables) need a folder
 every executor can reach.  They take it from ``spark.checkpoint.dir`` (or the
 SparkContext checkpoint directory) so that a cluster deployment points them at
-shared storage; nothing falls back to a machine-local temporary folder.
+shared storage, else from the warehouse directory; nothing falls back to a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -30,14 +31,18 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (or the SparkContext checkpoint directory).
+
+    Where neither is set, a ``_voltscope`` folder in the session's warehouse
+    directory is used: the table location a deployment already points at
+    shared storage.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = f"{warehouse.rstrip('/')}/_voltscope"
     return root.rstrip("/")
 
 
