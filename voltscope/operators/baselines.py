@@ -198,6 +198,69 @@ def last_n_stats(
     return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
 
 
+# Trailing frames with at most this many readings are summed exactly, in frame
+# order, from a bounded neighbourhood; larger frames use running-sum differences.
+EXACT_FRAME_ROWS = 8
+
+
+def _trailing_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us: int,
+                      keep: Sequence[str], tie: str | None) -> DataFrame:
+    """n, mean and stddev of ``x`` over [pos - span, pos] per ``keys``, at O(1) cost per row.
+
+    * n comes from two running counts (up to pos, and before pos - span),
+      both maintained incrementally, so it is exact and cheap.
+    * Frames with n <= EXACT_FRAME_ROWS lie within the 2 * EXACT_FRAME_ROWS - 1
+      rows around the reading; their values are collected from that bounded
+      neighbourhood, filtered to the time range and summed in frame order,
+      which gives the same sums as re-aggregating the frame.
+    * Larger frames take differences of running sums of values centred on
+      the partition's first value (small magnitudes, so the rounding error is
+      far below the rules' tolerance), with NaN readings counted apart so a NaN
+      affects only the frames that contain it.
+    """
+    k = EXACT_FRAME_ROWS
+    part = Window.partitionBy(*keys)
+    ordered = part.orderBy("_pos", *([tie] if tie else []))
+    upto = part.orderBy("_pos").rangeBetween(Window.unboundedPreceding, 0)
+    before = part.orderBy("_pos").rangeBetween(Window.unboundedPreceding, -span_us - 1)
+    near = ordered.rowsBetween(-(k - 1), k - 1)
+
+    def running(col: Column, zero) -> Column:
+        return F.sum(col).over(upto) - F.coalesce(F.sum(col).over(before), F.lit(zero))
+
+    nan = F.isnan(x)
+    centred = rows.withColumn(
+        "_centre", F.coalesce(F.first(F.when(~nan, x), ignorenulls=True).over(part), F.lit(0.0)))
+    y = F.when(nan, F.lit(0.0)).otherwise(x - F.col("_centre"))
+    out = centred.select(
+        *keep, "_pos", "_centre",
+        running(F.lit(1).cast("long"), 0).alias("_n"),
+        running(nan.cast("long"), 0).alias("_nan"),
+        running(y, 0.0).alias("_sy"),
+        running(y * y, 0.0).alias("_qy"),
+        F.collect_list(F.struct(F.col("_pos").alias("p"), x.alias("v"))).over(near).alias("_near"),
+    )
+    lo = F.col("_pos") - F.lit(span_us)
+    inside = F.filter("_near", lambda e: (e["p"] >= lo) & (e["p"] <= F.col("_pos")))
+    exact_s = F.aggregate(inside, F.lit(0.0), lambda acc, e: acc + e["v"])
+    exact_q = F.aggregate(inside, F.lit(0.0), lambda acc, e: acc + e["v"] * e["v"])
+    small = F.col("_n") <= k
+    n = F.col("_n").cast("double")
+    mean_y = F.col("_sy") / n
+    big_mean = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(F.col("_centre") + mean_y)
+    big_var = F.when(F.col("_nan") > 0, F.lit(float("nan"))).otherwise(F.col("_qy") / n - mean_y * mean_y)
+    small_mean = exact_s / n
+    small_var = exact_q / n - small_mean * small_mean
+    mean = F.when(small, small_mean).otherwise(big_mean)
+    var = F.when(small, small_var).otherwise(big_var)
+    return out.select(
+        *keep,
+        F.col("_n").alias("n"),
+        mean.alias("mean"),
+        F.when((var > 0) & ~F.isnan(var), F.sqrt(var)).otherwise(F.lit(0.0)).alias("stddev"),
+    )
+
+
 def trailing_time_stats(
     df: DataFrame,
     span: str = "5 minutes",
@@ -205,31 +268,31 @@ def trailing_time_stats(
     value: str = "voltage",
     time_col: str = "timestamp",
     split_rows: int = DEFAULT_SPLIT_ROWS,
+    tie: str | None = "seq",
 ) -> DataFrame:
-    """Count, mean and population stddev over readings with time in [t - span, t]."""
+    """Count, mean and population stddev over readings with time in [t - span, t].
+
+    Per-row cost is bounded however dense a meter is (see
+    :func:`_trailing_columns`).  Hot keys are also cut into time chunks at
+    least one span wide, each preceded by the previous chunk's last span as
+    halo rows, so no key's history lands in one task.
+    """
     cols = df.columns
     x = F.col(value)
     span_us = span_micros(span)
+    tie = tie if tie in cols else None
     pos = F.unix_micros(F.col(time_col).cast("timestamp"))
     hot = _hot_keys(df, key, pos, split_rows, min_width=span_us)
     if hot is None:
-        frame = Window.partitionBy(key).orderBy("_pos").rangeBetween(-span_us, 0)
-        out = df.withColumn("_pos", pos).select(
-            *cols, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
-            F.sum(x * x).over(frame).alias("_q"))
-        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
+        return _trailing_columns(df.withColumn("_pos", pos), [key], x, span_us, cols, tie)
     tagged = _tag_chunks(df, key, pos, hot)
     chunk_end = F.col("_lo") + (F.col("_chunk") + 1) * F.col("_width")
     halo = tagged.filter(F.col("_hot") & (F.col("_pos") >= chunk_end - span_us)).select(
         *cols, "_pos", (F.col("_chunk") + 1).alias("_chunk"), F.lit(True).alias("_halo")
     )
     rows = tagged.select(*cols, "_pos", "_chunk", F.lit(False).alias("_halo")).unionByName(halo)
-    frame = Window.partitionBy(key, "_chunk").orderBy("_pos").rangeBetween(-span_us, 0)
-    out = rows.select(
-        *cols, "_halo",
-        F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"), F.sum(x * x).over(frame).alias("_q"),
-    ).filter(~F.col("_halo"))
-    return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
+    out = _trailing_columns(rows, [key, "_chunk"], x, span_us, [*cols, "_halo"], tie).filter(~F.col("_halo"))
+    return out.select(*cols, "n", "mean", "stddev")
 
 
 _UNIT_MICROS = {
