@@ -91,3 +91,28 @@ def test_threshold_range_is_checked():
         rules.check_threshold(1.0)
     with pytest.raises(ValueError):
         rules.check_threshold(4.5)
+
+
+def test_dense_trailing_frames_match_direct_aggregation(spark, data_root):
+    """Long spans take the bounded-cost path; it must agree with re-aggregating every frame."""
+    from pyspark.sql import Window
+
+    from voltscope.functions.stats import stddev_of
+
+    readings = read_table(spark, f"{data_root}/sf0.01", "meter_readings")
+    span_us = 7 * 86_400 * 10**6
+    w = Window.partitionBy("meter_id").orderBy("_pos").rangeBetween(-span_us, 0)
+    x = F.col("voltage")
+    n, s, q = F.count(F.lit(1)).over(w), F.sum(x).over(w), F.sum(x * x).over(w)
+    direct = readings.withColumn("_pos", F.unix_micros("timestamp")).select(
+        "seq", n.alias("n0"), (s / n).alias("m0"), stddev_of(n, s, q).alias("s0"))
+    got = baselines.trailing_time_stats(readings, span="7 days")
+    j = got.join(direct, "seq")
+    assert j.count() == readings.count()
+    def rel(a, b):
+        return F.abs(F.col(a) - F.col(b)) / F.greatest(F.lit(1.0), F.abs(F.col(b)))
+
+    bad = j.filter((F.col("n") != F.col("n0")) | (F.isnan("mean") != F.isnan("m0"))
+                   | (~F.isnan("m0") & (rel("mean", "m0") > 1e-12)) | (rel("stddev", "s0") > 1e-9))
+    assert bad.count() == 0
+    assert j.agg(F.max("n")).first()[0] > 64

@@ -46,13 +46,15 @@ def _position(df: DataFrame, name: str) -> Column:
     return F.col(name).cast("long")
 
 
-def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1) -> DataFrame | None:
-    """Keys with more than ``split_rows`` rows, with their first position and chunk width; None if none.
-
-    One aggregation over (key, position) with map-side combining.  Its result
-    has at most rows / split_rows entries, so it is collected to the driver
-    and broadcast as a literal table; with no hot key the callers keep the
-    plain one-window plan.
+def _key_profile(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1,
+                 span_us: int | None = None) -> tuple[DataFrame | None, float]:
+    """Hot keys (more than ``split_rows`` rows) with their first position and chunk width, and the
+    largest expected number of rows in a ``span_us`` frame over all keys.
+
+    One aggregation over (key, position) with map-side combining, collected
+    in one job: the hot keys are at most rows / split_rows entries (broadcast
+    as a literal table), the frame estimate is a single number.  With no hot
+    key the callers keep the plain one-window plan.
     """
     counts = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi")
@@ -61,12 +63,26 @@ def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width:
         F.lit(min_width).cast("long"),
         F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split_rows) / F.col("_cnt")).cast("long"),
     )
-    hot = counts.filter(F.col("_cnt") > split_rows).select(key, F.col("_lo").cast("long").alias("_lo"), width.alias("_width"))
-    rows = hot.collect()
-    if not rows:
-        return None
+    hot = counts.filter(F.col("_cnt") > split_rows).select(
+        F.col(key).alias("_key"), F.col("_lo").cast("long").alias("_lo"), width.alias("_width"),
+        F.lit(None).cast("double").alias("_frame"))
+    span = float(span_us or 1)
+    frame = F.col("_cnt") * F.lit(span) / F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(int(span)))
+    largest = counts.agg(F.max(frame).alias("_frame")).select(
+        F.lit(None).cast(df.schema[key].dataType).alias("_key"), F.lit(None).cast("long").alias("_lo"),
+        F.lit(None).cast("long").alias("_width"), "_frame")
+    rows = hot.unionByName(largest).collect()
+    largest_frame = max((r["_frame"] for r in rows if r["_frame"] is not None), default=0.0)
+    hot_rows = [(r["_key"], r["_lo"], r["_width"]) for r in rows if r["_width"] is not None]
+    if not hot_rows:
+        return None, largest_frame
     schema = T.StructType([df.schema[key], T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())])
-    return F.broadcast(df.sparkSession.createDataFrame(rows, schema))
+    return F.broadcast(df.sparkSession.createDataFrame(hot_rows, schema)), largest_frame
+
+
+def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1) -> DataFrame | None:
+    """Hot keys with their first position and chunk width, or None (see :func:`_key_profile`)."""
+    return _key_profile(df, key, pos, split_rows, min_width)[0]
 
 
 def _tag_chunks(df: DataFrame, key: str, pos: Column, hot: DataFrame) -> DataFrame:
@@ -201,6 +217,16 @@ def last_n_stats(
 # Trailing frames with at most this many readings are summed exactly, in frame
 # order, from a bounded neighbourhood; larger frames use running-sum differences.
 EXACT_FRAME_ROWS = 8
+# Expected readings per trailing frame above which a key counts as dense.
+DENSE_FRAME_ROWS = 64
+
+
+def _sliding_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us: int, keep: Sequence[str]) -> DataFrame:
+    """n, mean and stddev by re-aggregating each frame: cheapest while frames are small."""
+    frame = Window.partitionBy(*keys).orderBy("_pos").rangeBetween(-span_us, 0)
+    out = rows.select(*keep, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
+                      F.sum(x * x).over(frame).alias("_q"))
+    return out.select(*keep, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
 
 
 def _trailing_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us: int,
@@ -272,8 +298,10 @@ def trailing_time_stats(
 ) -> DataFrame:
     """Count, mean and population stddev over readings with time in [t - span, t].
 
-    Per-row cost is bounded however dense a meter is (see
-    :func:`_trailing_columns`).  Hot keys are also cut into time chunks at
+    While every key's frames are small (at most DENSE_FRAME_ROWS readings
+    expected), each frame is re-aggregated, which is exact and cheapest.  When
+    some key is dense, per-row cost is bounded instead, however dense the key
+    (see :func:`_trailing_columns`).  Hot keys are also cut into time chunks at
     least one span wide, each preceded by the previous chunk's last span as
     halo rows, so no key's history lands in one task.
     """
@@ -282,16 +310,23 @@ def trailing_time_stats(
     span_us = span_micros(span)
     tie = tie if tie in cols else None
     pos = F.unix_micros(F.col(time_col).cast("timestamp"))
-    hot = _hot_keys(df, key, pos, split_rows, min_width=span_us)
+    hot, largest_frame = _key_profile(df, key, pos, split_rows, min_width=span_us, span_us=span_us)
+    dense = largest_frame > DENSE_FRAME_ROWS
+
+    def frames(rows: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        if dense:
+            return _trailing_columns(rows, keys, x, span_us, keep, tie)
+        return _sliding_columns(rows, keys, x, span_us, keep)
+
     if hot is None:
-        return _trailing_columns(df.withColumn("_pos", pos), [key], x, span_us, cols, tie)
+        return frames(df.withColumn("_pos", pos), [key], cols)
     tagged = _tag_chunks(df, key, pos, hot)
     chunk_end = F.col("_lo") + (F.col("_chunk") + 1) * F.col("_width")
     halo = tagged.filter(F.col("_hot") & (F.col("_pos") >= chunk_end - span_us)).select(
         *cols, "_pos", (F.col("_chunk") + 1).alias("_chunk"), F.lit(True).alias("_halo")
     )
     rows = tagged.select(*cols, "_pos", "_chunk", F.lit(False).alias("_halo")).unionByName(halo)
-    out = _trailing_columns(rows, [key, "_chunk"], x, span_us, [*cols, "_halo"], tie).filter(~F.col("_halo"))
+    out = frames(rows, [key, "_chunk"], [*cols, "_halo"]).filter(~F.col("_halo"))
     return out.select(*cols, "n", "mean", "stddev")
 
 
