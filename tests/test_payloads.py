@@ -128,3 +128,22 @@ def test_summary_and_latency(spark, data_root):
 def test_odd_inputs_parse(spark, data_root, sf):
     folder = f"{data_root}/{sf}"
     assert ingest.parse_readings(spark, folder).count() >= ingest.parse_readings_strict(spark, folder).count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.1", "odd"])
+def test_latency_quantiles_within_rank_error(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    parsed = payloads.lenient_readings(ingest.read_table(spark, folder, "reading_messages"),
+                                       keep=("kafka_partition", "broker_time"))
+    values = parsed.select("kafka_partition", F.to_date("broker_time").alias("day"),
+                           ((F.unix_micros("broker_time") - F.unix_micros("timestamp")) / 1000.0).alias("v"))
+    q = ingest.ingest_latency_quantiles(spark, folder)
+    j = values.join(q, ["kafka_partition", "day"])
+    checks = j.groupBy("kafka_partition", "day", "readings", "p50", "p99").agg(
+        F.count_if(F.col("v") < F.col("p50")).alias("lt50"), F.count_if(F.col("v") <= F.col("p50")).alias("le50"),
+        F.count_if(F.col("v") < F.col("p99")).alias("lt99"), F.count_if(F.col("v") <= F.col("p99")).alias("le99"),
+        F.count(F.lit(1)).alias("n"))
+    for r in checks.collect():
+        assert r.n == r.readings
+        for lt, le, target in ((r.lt50, r.le50, 0.5), (r.lt99, r.le99, 0.99)):
+            assert lt / r.n <= target + 0.001 and le / r.n >= target - 0.001, (r, target)
