@@ -1,4 +1,6 @@
 import json
+import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,3 +149,80 @@ def test_latency_quantiles_within_rank_error(spark, data_root, sf):
         assert r.n == r.readings
         for lt, le, target in ((r.lt50, r.le50, 0.5), (r.lt99, r.le99, 0.99)):
             assert lt / r.n <= target + 0.001 and le / r.n >= target - 0.001, (r, target)
+
+
+# Number text as Java's double parser reads it, including its NaN and Infinity spellings.
+_NUMBER_TEXT = re.compile(r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$")
+
+
+def _reject_constant(name):
+    raise ValueError(name)
+
+
+def _lenient_reference(value):
+    """The lenient rules stated directly in Python, one payload at a time."""
+    if value is None:
+        return None
+    try:
+        doc = json.loads(value, parse_constant=_reject_constant)
+    except ValueError:
+        return None
+    if not isinstance(doc, dict) or any(k not in doc for k in ("meter_id", "timestamp", "voltage", "current", "temperature")):
+        return None
+
+    def number(v):
+        if isinstance(v, bool):
+            return 1.0 if v else 0.0
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, str) and _NUMBER_TEXT.match(v):
+            return float(v)
+        return 0.0
+
+    def millis(v):
+        if isinstance(v, bool):
+            return 1 if v else 0
+        if isinstance(v, int):
+            return v
+        if isinstance(v, float):
+            return int(v)
+        if isinstance(v, str) and _NUMBER_TEXT.match(v):
+            if re.match(r"^\s*[+-]?\d+\s*$", v):
+                return int(v)
+            f = float(v)
+            return int(f) if math.isfinite(f) else 0
+        return 0
+
+    mid = doc["meter_id"]
+    status = doc.get("status")
+    return {
+        "meter_id": "null" if mid is None else mid,
+        "ms": millis(doc["timestamp"]),
+        "voltage": number(doc["voltage"]), "current": number(doc["current"]), "temperature": number(doc["temperature"]),
+        "status": status,
+    }
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_lenient_parse_matches_reference_decoder(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    msgs = ingest.read_table(spark, folder, "reading_messages").select("seq", "value").collect()
+    want = {m.seq: r for m in msgs if (r := _lenient_reference(m.value)) is not None}
+    got = {r.seq: r for r in ingest.parse_readings(spark, folder)
+           .withColumn("ms", F.unix_millis("timestamp")).collect()}
+    assert set(got) == set(want)
+
+    def same(a, b):
+        return (a != a and b != b) or a == b
+
+    for seq, w in want.items():
+        g = got[seq]
+        if isinstance(w["meter_id"], str):
+            assert g.meter_id == w["meter_id"], seq
+        assert g.ms == w["ms"], seq
+        for f in ("voltage", "current", "temperature"):
+            assert same(g[f], w[f]), (seq, f, g[f], w[f])
+        if w["status"] is None or isinstance(w["status"], str):
+            assert g.status == w["status"], seq
+        else:
+            assert g.status is not None, seq
