@@ -226,3 +226,45 @@ def test_lenient_parse_matches_reference_decoder(spark, data_root, sf):
             assert g.status == w["status"], seq
         else:
             assert g.status is not None, seq
+
+
+def _strict_reference(value):
+    """(accepted, first failing field) under the strict rules, stated directly in Python."""
+    if value is None:
+        return False, None
+    try:
+        doc = json.loads(value, parse_constant=_reject_constant)
+    except ValueError:
+        return False, None
+    if not isinstance(doc, dict):
+        return False, None
+
+    def is_number(v):
+        return isinstance(v, (int, float)) and not isinstance(v, bool)
+
+    checks = [
+        ("meter_id", "meter_id" in doc and isinstance(doc["meter_id"], str)),
+        ("timestamp", "timestamp" in doc and isinstance(doc["timestamp"], int) and not isinstance(doc["timestamp"], bool)
+         and re.search(r'"timestamp"\s*:\s*-?\d+\s*[,}]', value) is not None),
+        ("voltage", "voltage" in doc and is_number(doc["voltage"])),
+        ("current", "current" in doc and is_number(doc["current"])),
+        ("temperature", "temperature" in doc and is_number(doc["temperature"])),
+        ("status", doc.get("status") is None or isinstance(doc["status"], str)),
+    ]
+    for field, ok in checks:
+        if not ok:
+            return False, field
+    return True, None
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_strict_split_matches_reference_validator(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    msgs = ingest.read_table(spark, folder, "reading_messages").select("seq", "value").collect()
+    want = {m.seq: _strict_reference(m.value) for m in msgs}
+    accepted = {r.seq for r in ingest.parse_readings_strict(spark, folder).select("seq").collect()}
+    dead = {r.seq: r.field for r in ingest.dead_letters(spark, folder).select("seq", "field").collect()}
+    for seq, (ok, field) in want.items():
+        assert (seq in accepted) == ok, (seq, field)
+        if not ok:
+            assert dead[seq] == field, (seq, dead[seq], field)
