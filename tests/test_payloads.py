@@ -268,3 +268,43 @@ def test_strict_split_matches_reference_validator(spark, data_root, sf):
         assert (seq in accepted) == ok, (seq, field)
         if not ok:
             assert dead[seq] == field, (seq, dead[seq], field)
+
+
+def _json_number(v):
+    if v is None:
+        return None
+    if math.isnan(v):
+        return "NaN"
+    if math.isinf(v):
+        return "Infinity" if v > 0 else "-Infinity"
+    return v
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_payload_encoding_matches_reference_encoder(spark, data_root, sf):
+    from decimal import Decimal
+
+    folder = f"{data_root}/{sf}"
+    events = {r.seq: r for r in ingest.read_table(spark, folder, "anomaly_events").collect()}
+    encoded = {r.seq: r.value for r in ingest.anomaly_payloads(spark, folder).collect()}
+    assert set(encoded) == set(events)
+    for seq, text in encoded.items():
+        e = events[seq]
+        ev = e.original_event
+        micros = int(round(ev.timestamp.timestamp() * 1_000_000))
+        want = {
+            "anomalyType": e.anomaly_type, "severity": e.severity,
+            "originalEvent": {"meterId": ev.meter_id, "timestamp": Decimal(micros) / Decimal(1_000_000),
+                              "voltage": _json_number(ev.voltage), "current": _json_number(ev.current),
+                              "temperature": _json_number(ev.temperature), "status": ev.status},
+            "thresholdUsed": _json_number(e.threshold_used), "deviation": _json_number(e.deviation),
+        }
+        got = json.loads(text, parse_float=Decimal)
+        assert list(got) == list(want) and list(got["originalEvent"]) == list(want["originalEvent"])
+        assert re.search(r'"timestamp":-?\d+\.\d{9}[,}]', text), text
+        for key in ("anomalyType", "severity", "thresholdUsed", "deviation"):
+            g, w = got[key], want[key]
+            assert (g == w) if not isinstance(w, float) else float(g) == w, (seq, key, g, w)
+        for key, w in want["originalEvent"].items():
+            g = got["originalEvent"][key]
+            assert (g == w) if not isinstance(w, float) else float(g) == w, (seq, key, g, w)
