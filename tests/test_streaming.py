@@ -146,3 +146,11 @@ def test_readings_archive_keeps_every_parsed_reading(spark, data_root):
     bad = got.filter((F.year("timestamp") != F.col("year")) | (F.month("timestamp") != F.col("month"))
                      | (F.dayofmonth("timestamp") != F.col("day")))
     assert bad.count() == 0
+
+
+def test_streamed_hourly_archive_equals_batch_archive(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    streamed = streams.archive_anomalies_hourly(spark, folder)
+    batch = outputs.anomaly_archive_demo(spark, folder)
+    assert streamed.count() == batch.count() == read_table(spark, folder, "anomaly_events").count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
