@@ -123,6 +123,7 @@ def incremental_detection(spark: SparkSession, folder: str, cut: int | None = No
 
 def ml_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Readings flagged by a model trained on the earlier part of the stored history."""
+    # Imported here so that Spark ML loads only for this job.
     from voltscope.operators.learned import learned_anomalies
 
     return learned_anomalies(_readings(spark, folder))

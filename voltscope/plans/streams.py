@@ -8,7 +8,7 @@ go to a fresh folder of the shared work area (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
@@ -124,8 +124,6 @@ def fan_out_rows(published: DataFrame, filed: DataFrame) -> DataFrame:
     of the same micro-batch and payload; equal payloads are paired off by
     position, which keeps both sides exact as multisets.
     """
-    from pyspark.sql import Window
-
     pub = published.select("value", F.col("header_seq").alias("seq"), F.col("batch"))
     pub = pub.withColumn("_i", F.row_number().over(Window.partitionBy("batch", "value").orderBy("seq")))
     arc = filed.withColumn("_i", F.row_number().over(Window.partitionBy("batch", "value").orderBy("hour")))
@@ -183,8 +181,6 @@ def detection_latency_p99(spark: SparkSession, folder: str, slices: int = 6) ->
     per_batch = spark.createDataFrame(batches, "batch long, records long, duration_ms double")
     # Records-weighted quantile over the (few) batches: the first duration whose
     # cumulative record count reaches 99% of all records.
-    from pyspark.sql import Window
-
     ordered = Window.orderBy("duration_ms", "batch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_batch.select("duration_ms", "records", F.sum("records").over(ordered).alias("_cum"),
                            F.sum("records").over(Window.partitionBy()).alias("_total"))
