@@ -23,7 +23,7 @@ def new_file(folder: str, ending: str) -> tuple[str, NativeFile]:
     uri = f"{folder}/{uuid.uuid4().hex}{ending}"
     store, path = _located(uri)
     store.create_dir(path.rpartition("/")[0], recursive=True)
-    return uri, store.open_output_stream(path)
+    return uri, store.open_output_stream(path, compression=None)
 
 
 def open_file(uri: str) -> NativeFile:
