@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from voltscope.llm.tables import saved
 
+LINKS_AT_ONCE = 1 << 18
+
 
 def labels_of(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
     """The smallest node reachable from each of the nodes 0 to n - 1 over the links (a, b)."""
@@ -91,3 +93,19 @@ def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held.append(batch.slice(start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def linked(rows: DataFrame, pairs_of) -> DataFrame:
+    """Run ``pairs_of`` over whole meetings and pass on a spanning forest of the pairs (u, v) it finds."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        u, v = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for table in meetings(batches):
+            for a, b in pairs_of(table):
+                u, v = np.concatenate([u, a]), np.concatenate([v, b])
+                if len(u) > LINKS_AT_ONCE:
+                    u, v = forest(u, v)
+        u, v = forest(u, v)
+        yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
+
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(link, "u long, v long")

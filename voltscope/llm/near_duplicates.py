@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltscope.llm.components import components, forest, in_block_pairs, meetings
+from voltscope.llm.components import components, in_block_pairs, linked
 from voltscope.llm.tables import read_corpus_table, saved
 from voltscope.llm.text_arrays import mixed, shingle_sets
 
@@ -132,22 +132,6 @@ def _similar_by_sets(nodes: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndar
     return nodes[a], nodes[b]
 
 
-def _linked(rows: DataFrame, pairs_of) -> DataFrame:
-    """Run ``pairs_of`` over whole meetings and pass on a spanning forest of the pairs (u, v) it finds."""
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        u, v = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for table in meetings(batches):
-            for a, b in pairs_of(table):
-                u, v = np.concatenate([u, a]), np.concatenate([v, b])
-                if len(u) > PAIRS_AT_ONCE:
-                    u, v = forest(u, v)
-        u, v = forest(u, v)
-        yield pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], names=["u", "v"])
-
-    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(link, "u long, v long")
-
-
 def _clusters(classes: DataFrame) -> DataFrame:
     """Clusters of classes that similar signatures connect."""
     keyed = classes.select("node", F.posexplode("bands").alias("band", "value"))
@@ -161,7 +145,7 @@ def _clusters(classes: DataFrame) -> DataFrame:
         for a, b in _similar_by_signature(table, needed):
             yield nodes[a], nodes[b]
 
-    return components(_linked(met, pairs))
+    return components(linked(met, pairs))
 
 
 def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -192,7 +176,7 @@ def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> Da
             if len(own) > 1:
                 yield _similar_by_sets(own, [np.frombuffer(table.column("shingles")[int(start + i)].as_py(), np.uint64) for i in at])
 
-    return _linked(in_block_pairs(full, ["component"], "blocks").select("node", "meeting", "shingles"), pairs)
+    return linked(in_block_pairs(full, ["component"], "blocks").select("node", "meeting", "shingles"), pairs)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

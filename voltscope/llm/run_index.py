@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from voltscope.llm.text_arrays import running_hash, stretch_hash
+from voltscope.llm.text_arrays import common_prefix, running_hash
 
 
 def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -43,17 +43,6 @@ def suffix_order(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         width *= 2
 
 
-def _common_length(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """How many bytes from a and from b on are equal, at most ``most``."""
-    low, high = np.zeros_like(a), most.copy()
-    while (open_ := low < high).any():
-        middle = (low + high + 1) // 2
-        equal = stretch_hash(sums, a, a + middle) == stretch_hash(sums, b, b + middle)
-        low = np.where(open_ & equal, middle, low)
-        high = np.where(open_ & ~equal, middle - 1, high)
-    return low
-
-
 def longest_matches(members: list[bytes]) -> np.ndarray:
     """For every byte of the joined members, how far the text from there to its member's end matches another place."""
     data = np.frombuffer(b"".join(members), np.uint8)
@@ -69,7 +58,7 @@ def longest_matches(members: list[bytes]) -> np.ndarray:
     # Boundary j lies between the suffixes of rank j and j + 1; a member's start always ends a run.
     cut = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] < 0))
     left, right = order[cut], order[cut + 1]
-    sampled = _common_length(running_hash(data), left, right, np.minimum(ends[left] - left, ends[right] - right))
+    sampled = common_prefix(running_hash(data), left, right, np.minimum(ends[left] - left, ends[right] - right))
 
     def streamed(places: np.ndarray, outermost: int) -> np.ndarray:
         """Carry the lengths sampled at ``places`` on to the bytes after them."""

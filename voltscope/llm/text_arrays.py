@@ -72,6 +72,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def common_prefix(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many bytes from a and from b on are equal, at most ``most``."""
+    low, high = np.zeros_like(a), most.copy()
+    while (searched := low < high).any():
+        middle = (low + high + 1) // 2
+        equal = stretch_hash(sums, a, a + middle) == stretch_hash(sums, b, b + middle)
+        low = np.where(searched & equal, middle, low)
+        high = np.where(searched & ~equal, middle - 1, high)
+    return low
+
+
+def common_suffix(sums: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many bytes before a and before b are equal, at most ``most``."""
+    low, high = np.zeros_like(a), most.copy()
+    while (searched := low < high).any():
+        middle = (low + high + 1) // 2
+        equal = stretch_hash(sums, a - middle, a) == stretch_hash(sums, b - middle, b)
+        low = np.where(searched & equal, middle, low)
+        high = np.where(searched & ~equal, middle - 1, high)
+    return low
+
+
 def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and per text the number of its first word (one more entry than texts)."""
     inside = ~_BLANK[data]
