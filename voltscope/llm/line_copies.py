@@ -33,6 +33,8 @@ COPIED_SHARE = 0.5
 MEETING_LINES = 8192
 MEETING_BYTES = 1 << 23
 PAIRS_AT_ONCE = 1 << 17
+#: Two megabytes, whatever the number of lines.
+FILTER_BITS = 1 << 24
 
 
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -196,9 +198,20 @@ def _close_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield nodes[a[close]], nodes[b[close]]
 
 
+def _marked_places(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size in which every node has its bit set; others rarely, the more the fuller it is."""
+    place = F.pmod("node", F.lit(FILTER_BITS))
+    words = nodes.groupBy((place / 64).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(pmod(node, {FILTER_BITS}) % 64))")).alias("bits"))
+    marks = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, bits in words.collect():
+        marks[word] = bits
+    return marks
+
+
 def line_classes(docs: DataFrame) -> DataFrame:
     """``node`` and ``component`` of every line within a few edits of another, directly or through others."""
     clusters = components(_meeting_lines(docs))
+    marks = _marked_places(clusters)
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,6 +220,10 @@ def line_classes(docs: DataFrame) -> DataFrame:
                 long_enough = ends - starts >= LINE_BYTES
                 starts, ends = starts[long_enough], ends[long_enough]
                 nodes, first = np.unique(stretch_hash(running_hash(data), starts, ends) | np.uint64(1), return_index=True)
+                # Most lines are in no cluster; they stay where they are.
+                place = nodes.view(np.int64) % FILTER_BITS
+                marked = marks[place // 64] >> place % 64 & 1 == 1
+                nodes, first = nodes[marked], first[marked]
                 texts = pa.array([data[s:e].tobytes() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), texts], names=["node", "line"])
 
