@@ -17,6 +17,7 @@ the range it wants.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -33,15 +34,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from voltscope.config import work_dir
+from voltscope.llm.bpe import byte_characters
 from voltscope.llm.store_files import new_file, open_file
 from voltscope.llm.tables import read_corpus_table, saved
 
 MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 16
 END_ID = 1
-REMEMBERED_WORDS = 800_000
-#: How the vocabulary cuts lower-case ASCII words before merging.
-ASCII_PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+"
+REMEMBERED_WORDS = 600_000
+#: Words of these characters alone, and how the vocabulary cuts them in lower case before merging.  All of them are
+#: in composed form, and their letters have one lower-case letter each, among them too.
+LATIN_WORD = "[!-~À-ÖØ-öø-įı-ſ]+"
+LATIN_PIECES = "'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+"
 
 
 def to_planes(ids: np.ndarray, bits: bool) -> np.ndarray:
@@ -139,8 +143,11 @@ class WordEncoder:
         # str.split also cuts at these four controls, which are no white space to the tokenizer.
         self.separators = regex.compile("[\x1c-\x1f]").search
         self.words = regex.compile(r"\S+").findall
-        self.special = regex.compile("|".join(regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)").search
-        self.ascii_pieces = regex.compile(ASCII_PIECES).findall
+        self.pieces: dict[str, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.is_latin = re.compile(LATIN_WORD).fullmatch
+        self.latin_pieces = re.compile(LATIN_PIECES).findall
+        self.characters = {byte: character for character, byte in byte_characters().items()}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers; none for null."""
@@ -153,12 +160,19 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
     def _learn(self, words: set[str]) -> None:
-        """Printable ASCII words go straight to the library's merges, others through its whole chain."""
-        tokenize, other = self.tokenizer.model.tokenize, []
+        """Latin words go straight to the library's merges, others (and special tokens, which start with <|) through its whole chain."""
+        tokenize, pieces, other = self.tokenizer.model.tokenize, self.pieces, []
+        if len(pieces) > REMEMBERED_WORDS:
+            pieces.clear()
         for word in words:
-            if word.isascii() and word.isprintable() and not self.special(word):
-                ids = [token.id for piece in self.ascii_pieces(word.lower()) for token in tokenize(piece)]
-                self.known[word] = pack(f"<{len(ids)}I", *ids)
+            if self.is_latin(word) and "<|" not in word:
+                # Capitals and punctuation make many words of one piece.
+                found = [word.lower()] if word.isalpha() else self.latin_pieces(word.lower())
+                for piece in found:
+                    if piece not in pieces:
+                        spelled = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.characters)
+                        pieces[piece] = b"".join([self.packed[token.id] for token in tokenize(spelled)])
+                self.known[word] = pieces[found[0]] if len(found) == 1 else b"".join([pieces[piece] for piece in found])
             else:
                 other.append(word)
         for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
