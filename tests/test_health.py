@@ -68,7 +68,7 @@ def test_sustained_run_hold(spark):
 
 
 def test_anomaly_rate_alert(spark):
-    lab = {"job": "anomaly-detection", "cluster": "c"}
+    lab = {"job": "detector", "cluster": "c"}
     # A counter rising by 300 every 15 s (20 per second) for four minutes.
     rows = [(metrics.ANOMALIES_TOTAL, lab, 15 * i, 300.0 * i) for i in range(17)]
     got = alerts.alert_anomaly_rate(_samples(spark, rows)).collect()

@@ -308,3 +308,19 @@ def test_payload_encoding_matches_reference_encoder(spark, data_root, sf):
         for key, w in want["originalEvent"].items():
             g = got["originalEvent"][key]
             assert (g == w) if not isinstance(w, float) else float(g) == w, (seq, key, g, w)
+
+
+def test_text_after_the_object_is_a_dead_letter(spark):
+    good = _variant()
+    rows = [(1, good), (2, good + " xyz"), (3, good + good), (4, f"{good}, {good}"), (5, f" {good}\n"), (6, "")]
+    messages = spark.createDataFrame(rows, "seq long, value string")
+    assert sorted(r.seq for r in payloads.lenient_readings(messages).select("seq").collect()) == [1, 5]
+    assert sorted(r.seq for r in payloads.dead_letters(messages).select("seq").collect()) == [2, 3, 4, 6]
+
+
+def test_far_off_timestamps_give_readings(spark):
+    # Microseconds sent as milliseconds, and the year 2300.
+    millis = [1706729400123000, 10413792000000, -99999999999999]
+    messages = spark.createDataFrame([(i, _variant(timestamp=ms)) for i, ms in enumerate(millis)], "seq long, value string")
+    for readings in (payloads.lenient_readings(messages), payloads.strict_readings(messages)):
+        assert [r[0] for r in readings.orderBy("seq").select(F.unix_millis("timestamp")).collect()] == millis

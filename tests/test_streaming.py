@@ -154,3 +154,16 @@ def test_streamed_hourly_archive_equals_batch_archive(spark, data_root):
     batch = outputs.anomaly_archive_demo(spark, folder)
     assert streamed.count() == batch.count() == read_table(spark, folder, "anomaly_events").count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+@pytest.mark.parametrize("baseline", ["cumulative", "last_n", "trailing"])
+def test_far_future_reading_neither_stops_nor_changes_detection(spark, baseline):
+    """One made-up reading is dated 30 days ahead, one in the year 2300; the spike after them is found for any split."""
+    start = 1_750_000_000
+    seconds = [start + 10 * i for i in range(60)]
+    seconds[20], seconds[40] = start + 30 * 86_400, 10_413_792_000
+    rows = [(i, "meter-1", s, 900.0 if i == 55 else 240.0 + i % 3, 1.0, 20.0, None) for i, s in enumerate(seconds)]
+    readings = spark.createDataFrame(rows, "seq long, meter_id string, s long, voltage double, current double, temperature double, status string")
+    readings = readings.select("seq", "meter_id", F.timestamp_seconds("s").alias("timestamp"), "voltage", "current", "temperature", "status")
+    found = [_key(_run_split(spark, readings, baseline, slices)) for slices in (1, 2, 6)]
+    assert found[0] == found[1] == found[2] and 55 in found[0]

@@ -19,8 +19,6 @@ from voltscope.sources import replay
 from voltscope.sources.tables import read_stream_table, read_table, table_path
 from voltscope.streaming import jobs
 
-# Anomalies previewed on the console per micro-batch by the jobs that print them.
-CONSOLE_ROWS = 20
 DETECTED_COLUMNS = ["seq", "meter_id", "anomaly_type", "severity", "threshold_used", "deviation"]
 
 
@@ -75,7 +73,7 @@ def stream_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     """The main streaming job over the topic payloads: detect, store, publish JSON."""
     base = work_dir(spark, "stream_anomaly_detection")
     jobs.anomaly_detection(table_stream(spark, folder, "reading_messages"), f"{base}/anomalies",
-                           f"{base}/checkpoint", topic_folder=f"{base}/topics", console_rows=CONSOLE_ROWS)
+                           f"{base}/checkpoint", topic_folder=f"{base}/topics", console=True)
     return spark.read.parquet(f"{base}/anomalies").select(
         "seq", "meter_id", "timestamp", "voltage", "status", "anomaly_type", "severity", "threshold_used", "deviation")
 
@@ -111,7 +109,7 @@ def stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     """One detected anomaly stream written to the topic and to the hourly archive."""
     base = work_dir(spark, "stream_fan_out")
     jobs.fan_out(table_stream(spark, folder, "meter_readings"), f"{base}/topics", f"{base}/archive", f"{base}/checkpoint",
-                 console_rows=CONSOLE_ROWS)
+                 console=True)
     published = topic.read_topic(spark, f"{base}/topics", jobs.ANOMALY_TOPIC, with_header=True)
     filed = spark.read.schema("value string, hour string, batch long").text(f"{base}/archive")
     return fan_out_rows(published, filed)

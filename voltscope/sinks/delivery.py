@@ -39,7 +39,7 @@ def deliver(rows: DataFrame, write: Callable[[DataFrame], None], dead_letter_pat
             write(rows)
             return {"attempts": attempt + 1, "delivered": True, "error": None}
         except Exception as exc:  # any sink failure is retried, then dead-lettered
-            error = f"{type(exc).__name__}: {exc}"[:2000]
+            error = f"{type(exc).__name__}: {exc}"
             if attempt < retries:
                 sleep(delays[attempt])
     (rows.withColumn("error", F.lit(error)).withColumn("attempts", F.lit(retries + 1))

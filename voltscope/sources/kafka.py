@@ -18,19 +18,20 @@ from pyspark.sql import functions as F
 from voltscope.config import configure
 
 INPUT_TOPIC = "sensor-readings"
+# Room for the partition number in seq, which is unique for topics of up to 65,536 partitions.
+PARTITION_BITS = 16
 
 
-def read_messages(spark: SparkSession, bootstrap_servers: str, topic: str = INPUT_TOPIC, partitions: int = 3,
+def read_messages(spark: SparkSession, bootstrap_servers: str, topic: str = INPUT_TOPIC,
                   starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("subscribe", topic).option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "false"))
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     raw = reader.load()
     return raw.select(
-        (F.col("offset") * F.lit(partitions) + F.col("partition")).alias("seq"),
+        (F.shiftleft("offset", PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("topic"),
         F.col("partition").alias("kafka_partition"),
         F.col("offset").alias("kafka_offset"),

@@ -33,17 +33,20 @@ FIELD_ORDER = REQUIRED + ("status",)
 DEAD_LETTER_CODE = "VALIDATION_ERROR"
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-# Epoch milliseconds that Spark timestamps can hold (years 0001 to 9999).
-_MIN_MS = -62_135_596_800_000
-_MAX_MS = 253_402_300_799_999
+# Epoch milliseconds that Spark timestamps can hold: 64 bits of microseconds, about 290,000 years either way.
+_MAX_MS = (2**63 - 1) // 1000
+_MIN_MS = -_MAX_MS
 
 
 def _decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed document, its type and each field (as Variant) with its JSON type."""
     configure(messages.sparkSession)
-    doc = F.try_parse_json(F.col(value))
-    cols = [doc.alias("_doc")]
-    out = messages.select("*", *cols)
+    # The parser ignores text after the first value.  Inside a list with a key after it, such text breaks the
+    # list or makes it longer.
+    framed = F.try_parse_json(F.concat(F.lit('{"payload":['), F.col(value), F.lit('],"whole":1}')))
+    whole = F.variant_get("_framed", "$.whole", "variant").isNotNull() & F.variant_get("_framed", "$.payload[1]", "variant").isNull()
+    doc = F.when(whole, F.variant_get("_framed", "$.payload[0]", "variant"))
+    out = messages.select("*", framed.alias("_framed")).select(*messages.columns, doc.alias("_doc"))
     fields = [F.variant_get(F.col("_doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in FIELD_ORDER]
     # A parsed document is an object exactly when its text starts with "{".
     is_obj = F.col("_doc").isNotNull() & F.col(value).rlike(r"^[ \t\r\n]*\{")

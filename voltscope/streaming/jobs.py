@@ -63,13 +63,13 @@ def stream_detect(readings: DataFrame, out: str, checkpoint: str, baseline: str
 
 
 def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_folder: str | None = None,
-                      bootstrap_servers: str | None = None, console_rows: int = 0,
+                      bootstrap_servers: str | None = None, console: bool = False,
                       trigger: str = AVAILABLE) -> StreamingQuery:
     """The main job: payloads -> lenient readings -> per-meter state in arrival order -> anomalies.
 
     Each micro-batch of anomalies is computed once and then written to the
     anomaly table, published as camelCase JSON to the anomaly topic without a
-    record key and, when ``console_rows`` is positive, previewed on the console.
+    record key and, when ``console`` is set, printed where the tasks run, every row.
     """
     readings = payloads.lenient_readings(messages, keep=("seq",))
     detected = detect_stream(readings, "cumulative")
@@ -81,8 +81,8 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
             events = anomaly_events(batch).select(anomaly_payload(time_format=SECONDS).alias("value"))
             if topic_folder or bootstrap_servers:
                 topic.publish(events, ANOMALY_TOPIC, topic_folder, bootstrap_servers, batch_id=batch_id)
-            if console_rows:
-                batch.select("seq", "meter_id", "anomaly_type", "severity", "deviation").show(console_rows, False)
+            if console:
+                batch.select("seq", "meter_id", "anomaly_type", "severity", "deviation").foreach(print)
         finally:
             batch.unpersist()
 
@@ -128,7 +128,7 @@ def archive_anomalies_hourly(anomalies: DataFrame, out: str, checkpoint: str, tr
 
 
 def fan_out(readings: DataFrame, topic_folder: str, archive_out: str, checkpoint: str,
-            console_rows: int = 0, trigger: str = AVAILABLE) -> StreamingQuery:
+            console: bool = False, trigger: str = AVAILABLE) -> StreamingQuery:
     """Detect once per micro-batch and write the anomalies to the topic and to the hourly archive."""
     detected = detect_stream(readings, "cumulative")
 
@@ -141,8 +141,8 @@ def fan_out(readings: DataFrame, topic_folder: str, archive_out: str, checkpoint
             (lines.select("value", hour_bucket(F.col("_ts")).alias("hour"), F.lit(batch_id).alias("batch"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("hour", "batch").text(archive_out))
-            if console_rows:
-                lines.select("seq", "value").show(console_rows, False)
+            if console:
+                lines.select("seq", "value").foreach(print)
         finally:
             lines.unpersist()
 
