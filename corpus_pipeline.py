@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltscope.llm.bpe import decode_ids, default_vocabulary, encode_texts
+from voltscope.llm.bpe import default_vocabulary, encode_and_decode
 from voltscope.llm.line_copies import without_copied_lines
 from voltscope.llm.near_duplicates import keep_one_of_each
 from voltscope.llm.quality_rules import keep_good
@@ -40,8 +40,7 @@ def mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the texts and decode the ids again, as a training run would see them."""
-    vocabulary = default_vocabulary()
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    return encode_and_decode(docs, default_vocabulary()).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
 STAGES = [

@@ -41,6 +41,12 @@ def test_lookahead_follows_chains_of_merges():
     assert bpe.sufficient_lookahead([(b"a", b"b")]) == 1
 
 
+def test_one_pass_equals_encoding_then_decoding(docs):
+    path = vocabulary("byte_bpe_50k.json")
+    apart = bpe.decode_ids(bpe.encode_texts(docs, path), path)
+    assert Counter(map(tuple, bpe.encode_and_decode(docs, path).collect())) == Counter(map(tuple, apart.collect()))
+
+
 def test_round_trip_digests_whole_texts(docs):
     found = Counter((r.doc_id, r.decoded_sha256) for r in bpe.round_trip(docs).collect())
     assert found == Counter((row[0], hashlib.sha256((row[1] or "").encode()).hexdigest()) for row in documents())

@@ -34,7 +34,7 @@ from voltscope.llm.tables import read_corpus_table
 #: How the byte-level vocabularies cut text before merging; merges never cross a cut.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WINDOW = 128
-REMEMBERED_PIECES = 250_000
+REMEMBERED_PIECES = 150_000
 _NO_MERGE = 1 << 62
 
 
@@ -176,20 +176,37 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = transducer(vocabulary)
         for batch in batches:
-            text = pa.array([coder.decode(ids.as_py()) for ids in batch.column("ids")], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, text], names=["doc_id", "ids", "text"])
+            yield _with_text(batch.column("doc_id"), batch.column("ids"), coder)
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, text string")
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """What ``decode_ids`` gives for ``encode_texts``, in one worker that loads the vocabulary once."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = transducer(vocabulary)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                ids = pa.array([coder.encode(text.as_py() or "") for text in part.column("text")], pa.binary())
+                yield _with_text(part.column("doc_id"), ids, coder)
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(both, "doc_id long, ids binary, text string")
+
+
+def _with_text(doc_id: pa.Array, ids: pa.Array, coder: Transducer) -> pa.RecordBatch:
+    text = pa.array([coder.decode(row.as_py()) for row in ids], pa.string())
+    return pa.RecordBatch.from_arrays([doc_id, ids, text], names=["doc_id", "ids", "text"])
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encode all texts, decode the ids, and digest both."""
-    vocabulary = vocabulary or default_vocabulary()
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary or default_vocabulary()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
