@@ -30,6 +30,9 @@ QUERY_ROWS = 1024
 #: Cosine from which on coordinates prune more than they cost.
 COORDINATE_COSINE = 0.85
 FOCUS = 4
+#: Buckets and query blocks that meet in one task: some 10 MB of each.
+CELL_BUCKETS = 4
+CELL_BLOCKS = 16
 #: Leaves room for rounding in lengths and cosines, never in scores.
 SLACK = 1e-9
 #: Below every score, and safe to negate.
@@ -185,8 +188,15 @@ def top_products(units: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     blocks = _packed(queries.repartition(max(1, -(-count // BUCKET_ROWS)), "vec_id"), QUERY_ROWS)
     blocks = saved(blocks.mapInArrow(bounded, "q_dims int, q_longest double, q_ids binary, q_vectors binary, least binary, lowest double"), "vector_queries")
+    # Blocks and buckets are dealt over a grid whose cells stay the same size however many there are.
+    columns, lines = -(-buckets.count() // CELL_BUCKETS), -(-blocks.count() // CELL_BLOCKS)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(n, 1) - 1)))
+    dealt = lambda key, n: F.pmod(F.xxhash64(key), F.lit(max(n, 1))).cast("int")
+    blocks = blocks.withColumn("q_line", dealt("q_ids", lines)).withColumn("q_column", every(columns))
+    buckets = buckets.withColumn("column", dealt("bucket", columns)).withColumn("line", every(lines))
     # Only blocks and buckets that can reach the lowest bound of the block meet.
-    meetings = blocks.join(buckets, (F.col("q_longest") * F.col("longest") >= F.col("lowest") * (1 - SLACK)) & (F.col("q_dims") == F.col("dims")))
+    same_cell = (F.col("q_line") == F.col("line")) & (F.col("q_column") == F.col("column")) & (F.col("q_dims") == F.col("dims"))
+    meetings = blocks.join(buckets, same_cell & (F.col("q_longest") * F.col("longest") >= F.col("lowest") * (1 - SLACK)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
