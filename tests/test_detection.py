@@ -39,11 +39,11 @@ def test_matches_expected_sql(spark, data_root, sf, name, job, sql, key):
     (baselines.trailing_time_stats, {"span": "7 days"}),
     (baselines.trailing_time_stats, {"span": "5 minutes"}),
 ])
-def test_hot_meter_split_is_exact(spark, data_root, fn, kw):
-    """Splitting busy meters into chunks must not change any statistic."""
+def test_cutting_histories_is_exact(spark, data_root, fn, kw):
+    """Cutting meters into short stretches must not change any statistic."""
     readings = read_table(spark, f"{data_root}/sf0.01", "meter_readings")
-    plain = fn(readings, **kw).select("seq", "n", "mean", "stddev")
-    split = fn(readings, split_rows=97, **kw).select(
+    plain = fn(readings, width=10**18, **kw).select("seq", "n", "mean", "stddev")
+    split = fn(readings, width=600_000_000, **kw).select(
         "seq", F.col("n").alias("n2"), F.col("mean").alias("m2"), F.col("stddev").alias("s2"))
     joined = plain.join(split, "seq")
     assert joined.count() == readings.count()

@@ -158,8 +158,8 @@ def test_publish_has_no_record_key(spark, data_root):
     assert got.count() == read_table(spark, f"{data_root}/sf0.001", "anomaly_events").count()
 
 
-@pytest.mark.parametrize("split_rows", [baselines.DEFAULT_SPLIT_ROWS, 97])
-def test_continuing_from_state_equals_full_history(spark, data_root, split_rows):
+@pytest.mark.parametrize("width", [None, 600_000_000])
+def test_continuing_from_state_equals_full_history(spark, data_root, width):
     """In arrival order every earlier reading precedes the new batch, so both scans must agree."""
     from voltscope.operators import rules
 
@@ -167,7 +167,7 @@ def test_continuing_from_state_equals_full_history(spark, data_root, split_rows)
     cut = 12000
     state = incremental.state_of(readings.filter(F.col("seq") < cut))
     got, _ = incremental.continue_detection(readings.filter(F.col("seq") >= cut), state, order=("seq",),
-                                            split_rows=split_rows)
+                                            width=width)
     full = rules.classify(baselines.cumulative_stats(readings, order=("seq",))).filter(F.col("seq") >= cut)
     def key(df):
         return {r.seq: (r.anomaly_type, None if r.deviation is None else round(r.deviation, 6)) for r in df.collect()}

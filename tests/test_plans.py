@@ -1,5 +1,8 @@
 """Physical plans: batch detection stays in the JVM and shuffles the readings once."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from voltscope.operators import baselines, rules
 from voltscope.plans import detection, ingest
 from voltscope.sources.tables import read_table
@@ -9,20 +12,31 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_batch_detection_has_one_row_exchange_and_no_python(spark, data_root):
+def test_batch_detection_joins_nothing_and_has_no_python(spark, data_root):
     plan = _plan(detection.detect_anomalies(spark, f"{data_root}/sf0.01"))
     assert "Python" not in plan
-    # one exchange of the readings by meter for the window (hot-meter check ran as its own job)
-    assert plan.count("Exchange hashpartitioning") == 1
-    assert "Window" in plan
+    assert "Join" not in plan
+    # The readings go to their stretches once; the two others carry one row per stretch.
+    assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_hot_meter_plan_broadcasts_only_bounded_tables(spark, data_root):
+@pytest.mark.parametrize("baseline", [baselines.cumulative_stats, baselines.last_n_stats, baselines.trailing_time_stats])
+def test_building_a_baseline_starts_no_job(spark, data_root, baseline):
     readings = read_table(spark, f"{data_root}/sf0.01", "meter_readings")
-    plan = _plan(rules.classify(baselines.cumulative_stats(readings, split_rows=500)))
-    assert "Python" not in plan
-    assert plan.count("BroadcastHashJoin") >= 2
-    assert "SortMergeJoin" not in plan
+    spark.sparkContext.setJobGroup(baseline.__name__, "building")
+    try:
+        rules.classify(baseline(readings))
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup(baseline.__name__)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_one_old_reading_leaves_stretches_even(spark):
+    """Made-up readings: one from 1970 and 20,000 recent ones, a minute apart."""
+    recent = spark.range(20_000).select(F.timestamp_seconds(F.lit(1_750_000_000) + F.col("id") * 60).alias("timestamp"))
+    readings = recent.union(spark.sql("select timestamp'1970-01-01'"))
+    largest = readings.groupBy(baselines.stretch_of(readings, "timestamp")).count().agg(F.max("count")).first()[0]
+    assert largest == 360
 
 
 def test_parsing_reads_only_needed_columns(spark, data_root):

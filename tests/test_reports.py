@@ -28,9 +28,9 @@ def test_meter_id_variants_match_sql(spark, data_root, sf):
     assert got.count() > 0
 
 
-@pytest.mark.parametrize("sf,split_rows", [("sf0.01", 2_000_000), ("sf0.01", 97), ("odd", 2_000_000)])
-def test_outage_intervals_match_sql(spark, data_root, sf, split_rows):
+@pytest.mark.parametrize("sf,width", [("sf0.01", None), ("sf0.01", 600_000_000), ("odd", None)])
+def test_outage_intervals_match_sql(spark, data_root, sf, width):
     folder = f"{data_root}/{sf}"
-    got = reports.meter_outage_intervals(spark, folder, split_rows=split_rows)
+    got = reports.meter_outage_intervals(spark, folder, width=width)
     compare(got, duck(folder), reports_sql.METER_OUTAGE_INTERVALS_SQL, ["meter_id", "first_seq"])
     assert got.count() > 0

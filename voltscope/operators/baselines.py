@@ -5,21 +5,17 @@ over the reading's frame within its meter, in a total order given by
 ``order`` (``timestamp`` then ``seq`` by default, so ties are broken by arrival).
 
 Skew.  One meter may send a large share of all readings, and a window
-partitioned by meter puts all of them in one task.  Every baseline therefore
-splits *hot* meters (more than ``split_rows`` readings) into contiguous chunks
-of the order and stitches the chunks back together exactly:
-
-* cumulative: each chunk is scanned locally and shifted by the totals of the
-  chunks before it (a two-level prefix scan; the chunk-total table has at most
-  about ``2 * rows / split_rows`` rows, so it is broadcast);
-* last N: chunks of ``split_rows`` positions, each preceded by the ``N - 1``
-  rows before it as a read-only halo;
-* trailing span: time chunks at least one span wide, each preceded by the
-  last span of the previous chunk as a halo.
-
-The hot-meter table is found by one aggregation and collected: it holds at
-most ``rows / split_rows`` entries and is broadcast.  When no meter is hot,
-the plan is the plain one: one exchange by meter, one sort and one window.
+partitioned by meter would put all of them in one task.  Every baseline
+therefore cuts each meter's history into stretches of fixed width (six hours,
+or a million arrivals) and windows within a stretch.  What a stretch needs from
+the ones before it enters as extra first rows:
+
+* cumulative: one row with the totals of all earlier stretches;
+* last N: the ``N - 1`` readings before the stretch;
+* trailing span: the readings of the last span before the stretch.
+
+The plan is the same for every meter and every size, needs no join with the
+readings and starts no job before the result is asked for.
 """
 
 from __future__ import annotations
@@ -34,68 +30,20 @@ from pyspark.sql import types as T
 
 from voltscope.functions.stats import mean_of, stddev_of
 
-# Rows of one meter that one task scans before the meter is split into chunks.
-DEFAULT_SPLIT_ROWS = 2_000_000
-
-
-def _position(df: DataFrame, name: str) -> Column:
-    """A numeric position for the leading order column (microseconds for times)."""
-    dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(name).cast("timestamp"))
-    return F.col(name).cast("long")
+# Width of a stretch: microseconds of reading time, or steps of a number such as seq.
+TIME_WIDTH = 6 * 3_600_000_000
+NUMBER_WIDTH = 1_000_000
+# Stretches of a saved state and of readings without a position: before all others.
+_STATE, _UNPLACED = -(2**63), -(2**63) + 1
 
 
-def _key_profile(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1,
-                 span_us: int | None = None) -> tuple[DataFrame | None, float]:
-    """Hot keys (more than ``split_rows`` rows) with their first position and chunk width, and the
-    largest expected number of rows in a ``span_us`` frame over all keys.
-
-    One aggregation over (key, position) with map-side combining, collected
-    in one job: the hot keys are at most rows / split_rows entries (broadcast
-    as a literal table), the frame estimate is a single number.  With no hot
-    key the callers keep the plain one-window plan.
-    """
-    counts = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi")
-    )
-    width = F.greatest(
-        F.lit(min_width).cast("long"),
-        F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(split_rows) / F.col("_cnt")).cast("long"),
-    )
-    hot = counts.filter(F.col("_cnt") > split_rows).select(
-        F.col(key).alias("_key"), F.col("_lo").cast("long").alias("_lo"), width.alias("_width"),
-        F.lit(None).cast("double").alias("_frame"))
-    span = float(span_us or 1)
-    frame = F.col("_cnt") * F.lit(span) / F.greatest(F.col("_hi") - F.col("_lo") + 1, F.lit(int(span)))
-    largest = counts.agg(F.max(frame).alias("_frame")).select(
-        F.lit(None).cast(df.schema[key].dataType).alias("_key"), F.lit(None).cast("long").alias("_lo"),
-        F.lit(None).cast("long").alias("_width"), "_frame")
-    rows = hot.unionByName(largest).collect()
-    largest_frame = max((r["_frame"] for r in rows if r["_frame"] is not None), default=0.0)
-    hot_rows = [(r["_key"], r["_lo"], r["_width"]) for r in rows if r["_width"] is not None]
-    if not hot_rows:
-        return None, largest_frame
-    schema = T.StructType([df.schema[key], T.StructField("_lo", T.LongType()), T.StructField("_width", T.LongType())])
-    return F.broadcast(df.sparkSession.createDataFrame(hot_rows, schema)), largest_frame
-
-
-def _hot_keys(df: DataFrame, key: str, pos: Column, split_rows: int, min_width: int = 1) -> DataFrame | None:
-    """Hot keys with their first position and chunk width, or None (see :func:`_key_profile`)."""
-    return _key_profile(df, key, pos, split_rows, min_width)[0]
-
-
-def _tag_chunks(df: DataFrame, key: str, pos: Column, hot: DataFrame) -> DataFrame:
-    """Add ``_pos``, ``_lo``, ``_width``, ``_hot`` and ``_chunk`` (0 for ordinary keys and unplaced rows)."""
-    tagged = df.withColumn("_pos", pos).join(hot, on=key, how="left")
-    return tagged.select(
-        *df.columns, "_pos", "_lo", "_width",
-        F.col("_width").isNotNull().alias("_hot"),
-        F.coalesce(
-            F.when(F.col("_width").isNotNull(), F.floor((F.col("_pos") - F.col("_lo")) / F.col("_width"))),
-            F.lit(0),
-        ).cast("long").alias("_chunk"),
-    )
+def stretch_of(df: DataFrame, column: str, width: int | None = None) -> Column:
+    """The number of the stretch a reading lies in, by its time or number in ``column``."""
+    if isinstance(df.schema[column].dataType, (T.TimestampType, T.TimestampNTZType)):
+        position, usual = F.unix_micros(F.col(column).cast("timestamp")), TIME_WIDTH
+    else:
+        position, usual = F.col(column).cast("long"), NUMBER_WIDTH
+    return F.coalesce(F.floor(position / F.lit(width or usual)), F.lit(_UNPLACED)).cast("long")
 
 
 def _with_stats(df: DataFrame, n: Column, total: Column, total_sq: Column, keep_sums: bool) -> list[Column]:
@@ -110,58 +58,33 @@ def cumulative_stats(
     key: str = "meter_id",
     value: str = "voltage",
     order: Sequence[str] = ("timestamp", "seq"),
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    width: int | None = None,
     keep_sums: bool = False,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Running count, mean and population stddev of ``value`` per ``key``, current row included.
 
     ``initial`` (key, n, sum, sum_sq) is a saved state per key that the scan
-    starts from: it enters as a weighted first row of its key, so continuing
-    from a state needs no join and keeps the hot-key split.
+    starts from.  It counts as a stretch before all others, so only keys with
+    new readings carry it into the scan.
     """
     cols = df.columns
     x = F.col(value)
-    rows = df.select("*", F.lit(1).cast("long").alias("_w"), x.alias("_xs"), (x * x).alias("_xq"),
-                     F.lit(1).alias("_phase"))
+    sums = ["_w", "_xs", "_xq"]
+    rows = df.select("*", stretch_of(df, order[0], width).alias("_stretch"), F.lit(1).cast("long").alias("_w"),
+                     x.cast("double").alias("_xs"), (x * x).cast("double").alias("_xq"), F.lit(1).alias("_phase"))
+    totals = rows.groupBy(key, "_stretch").agg(*[F.sum(c).alias(c) for c in sums])
     if initial is not None:
-        prefix = initial.select(key, F.col("n").cast("long").alias("_w"), F.col("sum").alias("_xs"),
-                                F.col("sum_sq").alias("_xq"), F.lit(0).alias("_phase"))
-        rows = rows.unionByName(prefix, allowMissingColumns=True)
-    order_all = ("_phase", *order)
-    pos = _position(df, order[0])
-    hot = _hot_keys(rows, key, pos, split_rows)
-    if hot is None:
-        frame = Window.partitionBy(key).orderBy(*order_all).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = rows.select(*cols, "_phase", F.sum("_w").over(frame).alias("_n"), F.sum("_xs").over(frame).alias("_s"),
-                          F.sum("_xq").over(frame).alias("_q")).filter(F.col("_phase") == 1)
-        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), keep_sums))
-    tagged = _tag_chunks(rows, key, pos, hot)
-    within = Window.partitionBy(key, "_chunk").orderBy(*order_all).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = tagged.select(
-        *cols, "_chunk", "_phase",
-        F.sum("_w").over(within).alias("_ln"),
-        F.sum("_xs").over(within).alias("_ls"),
-        F.sum("_xq").over(within).alias("_lq"),
-    ).filter(F.col("_phase") == 1)
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.filter("_hot")
-        .groupBy(key, "_chunk")
-        .agg(F.sum("_w").alias("_cn"), F.sum("_xs").alias("_cs"), F.sum("_xq").alias("_cq"))
-        .select(
-            key, "_chunk",
-            F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
-            F.coalesce(F.sum("_cs").over(before), F.lit(0.0)).alias("_os"),
-            F.coalesce(F.sum("_cq").over(before), F.lit(0.0)).alias("_oq"),
-        )
-    )
-    # At most about 2 * rows / split_rows chunks of hot keys: a bounded broadcast.
-    joined = local.join(F.broadcast(offsets), on=[key, "_chunk"], how="left")
-    n = F.col("_ln") + F.coalesce(F.col("_on"), F.lit(0))
-    s = F.col("_ls") + F.coalesce(F.col("_os"), F.lit(0.0))
-    q = F.col("_lq") + F.coalesce(F.col("_oq"), F.lit(0.0))
-    return joined.select(*cols, *_with_stats(joined, n, s, q, keep_sums))
+        totals = totals.unionByName(initial.select(
+            key, F.lit(_STATE).cast("long").alias("_stretch"), F.col("n").cast("long").alias("_w"),
+            F.col("sum").alias("_xs"), F.col("sum_sq").alias("_xq")))
+    before = Window.partitionBy(key).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(key, "_stretch", *[F.sum(c).over(before).alias(c) for c in sums], F.lit(0).alias("_phase"))
+    rows = rows.unionByName(starts.filter(F.col("_w").isNotNull()), allowMissingColumns=True)
+    frame = (Window.partitionBy(key, "_stretch").orderBy("_phase", *order)
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = rows.select(*cols, "_phase", *[F.sum(c).over(frame).alias(c) for c in sums]).filter(F.col("_phase") == 1)
+    return out.select(*cols, *_with_stats(out, F.col("_w"), F.col("_xs"), F.col("_xq"), keep_sums))
 
 
 def last_n_stats(
@@ -170,63 +93,34 @@ def last_n_stats(
     key: str = "meter_id",
     value: str = "voltage",
     order: Sequence[str] = ("timestamp", "seq"),
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    width: int | None = None,
 ) -> DataFrame:
     """Count, mean and population stddev over each reading and the ``n_last - 1`` before it."""
     if n_last < 1:
         raise ValueError("n_last must be at least 1")
     cols = df.columns
     x = F.col(value)
-    block = max(split_rows, n_last)
-    pos = _position(df, order[0])
-    hot_keys = _hot_keys(df, key, pos, split_rows)
-    if hot_keys is None:
-        frame = Window.partitionBy(key).orderBy(*order).rowsBetween(-(n_last - 1), Window.currentRow)
-        out = df.select(*cols, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
-                        F.sum(x * x).over(frame).alias("_q"))
-        return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
-    tagged = _tag_chunks(df, key, pos, hot_keys)
-
-    # Hot meters: a global index from a chunked row number, then blocks of
-    # ``block`` positions, each with the ``n_last - 1`` rows before it as halo.
-    hot = tagged.filter("_hot")
-    counts = hot.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_cc"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(key, "_chunk", F.coalesce(F.sum("_cc").over(before), F.lit(0)).alias("_oc"))
-    indexed = (
-        hot.withColumn("_li", F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(*order)))
-        .join(F.broadcast(offsets), on=[key, "_chunk"], how="left")
-        .withColumn("_idx", F.col("_li") + F.col("_oc") - 1)
-        .withColumn("_blk", F.floor(F.col("_idx") / block).cast("long"))
-    )
-    main = indexed.select(*cols, "_blk", F.lit(False).alias("_halo"))
-    halo = indexed.filter(F.pmod(F.col("_idx"), F.lit(block)) >= block - (n_last - 1)).select(
-        *cols, (F.col("_blk") + 1).alias("_blk"), F.lit(True).alias("_halo")
-    )
-    cold = tagged.filter(~F.col("_hot")).select(*cols, F.lit(0).cast("long").alias("_blk"), F.lit(False).alias("_halo"))
-    rows = cold.unionByName(main).unionByName(halo)
-
-    frame = Window.partitionBy(key, "_blk").orderBy(*order).rowsBetween(-(n_last - 1), Window.currentRow)
-    n = F.count(F.lit(1)).over(frame)
-    s = F.sum(x).over(frame)
-    q = F.sum(x * x).over(frame)
-    out = rows.select(*cols, "_halo", n.alias("_n"), s.alias("_s"), q.alias("_q")).filter(~F.col("_halo"))
+    rows = df.select("*", stretch_of(df, order[0], width).alias("_stretch"), F.lit(False).alias("_earlier"))
+    if n_last > 1:
+        # The last readings of each stretch, then of all stretches before it: each holds one reading at least.
+        newest = Window.partitionBy(key, "_stretch").orderBy(*[F.desc(c) for c in order])
+        ends = (rows.select(key, "_stretch", *order, value, F.row_number().over(newest).alias("_back"))
+                .filter(F.col("_back") < n_last)
+                .groupBy(key, "_stretch").agg(F.sort_array(F.collect_list(F.struct(*order, value))).alias("_end")))
+        before = Window.partitionBy(key).orderBy("_stretch").rowsBetween(-(n_last - 1), -1)
+        earlier = F.flatten(F.collect_list("_end").over(before))
+        kept = F.slice("_earlier", F.greatest(F.size("_earlier") - (n_last - 2), F.lit(1)), n_last - 1)
+        leading = ends.select(key, "_stretch", earlier.alias("_earlier")).select(key, "_stretch", F.inline(kept))
+        rows = rows.unionByName(leading.withColumn("_earlier", F.lit(True)), allowMissingColumns=True)
+    frame = Window.partitionBy(key, "_stretch").orderBy(F.desc("_earlier"), *order).rowsBetween(-(n_last - 1), Window.currentRow)
+    out = rows.select(*cols, "_earlier", F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
+                      F.sum(x * x).over(frame).alias("_q")).filter(~F.col("_earlier"))
     return out.select(*cols, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
 
 
 # Trailing frames with at most this many readings are summed exactly, in frame
 # order, from a bounded neighbourhood; larger frames use running-sum differences.
 EXACT_FRAME_ROWS = 8
-# Expected readings per trailing frame above which a key counts as dense.
-DENSE_FRAME_ROWS = 64
-
-
-def _sliding_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us: int, keep: Sequence[str]) -> DataFrame:
-    """n, mean and stddev by re-aggregating each frame: cheapest while frames are small."""
-    frame = Window.partitionBy(*keys).orderBy("_pos").rangeBetween(-span_us, 0)
-    out = rows.select(*keep, F.count(F.lit(1)).over(frame).alias("_n"), F.sum(x).over(frame).alias("_s"),
-                      F.sum(x * x).over(frame).alias("_q"))
-    return out.select(*keep, *_with_stats(out, F.col("_n"), F.col("_s"), F.col("_q"), False))
 
 
 def _trailing_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us: int,
@@ -267,7 +161,7 @@ def _trailing_columns(rows: DataFrame, keys: Sequence[str], x: Column, span_us:
         F.collect_list(F.struct(F.col("_pos").alias("p"), x.alias("v"))).over(near).alias("_near"),
     )
     lo = F.col("_pos") - F.lit(span_us)
-    inside = F.filter("_near", lambda e: (e["p"] >= lo) & (e["p"] <= F.col("_pos")))
+    inside = F.filter("_near", lambda e: e["p"].eqNullSafe(F.col("_pos")) | ((e["p"] >= lo) & (e["p"] <= F.col("_pos"))))
     exact_s = F.aggregate(inside, F.lit(0.0), lambda acc, e: acc + e["v"])
     exact_q = F.aggregate(inside, F.lit(0.0), lambda acc, e: acc + e["v"] * e["v"])
     small = F.col("_n") <= k
@@ -293,41 +187,26 @@ def trailing_time_stats(
     key: str = "meter_id",
     value: str = "voltage",
     time_col: str = "timestamp",
-    split_rows: int = DEFAULT_SPLIT_ROWS,
+    width: int | None = None,
     tie: str | None = "seq",
 ) -> DataFrame:
     """Count, mean and population stddev over readings with time in [t - span, t].
 
-    While every key's frames are small (at most DENSE_FRAME_ROWS readings
-    expected), each frame is re-aggregated, which is exact and cheapest.  When
-    some key is dense, per-row cost is bounded instead, however dense the key
-    (see :func:`_trailing_columns`).  Hot keys are also cut into time chunks at
-    least one span wide, each preceded by the previous chunk's last span as
-    halo rows, so no key's history lands in one task.
+    The cost of a row does not depend on how many readings its frame holds
+    (see :func:`_trailing_columns`).  Stretches are at least one span wide, so
+    a frame reaches back into the stretch before and no further.
     """
     cols = df.columns
-    x = F.col(value)
     span_us = span_micros(span)
+    width = max(width or TIME_WIDTH, span_us)
     tie = tie if tie in cols else None
-    pos = F.unix_micros(F.col(time_col).cast("timestamp"))
-    hot, largest_frame = _key_profile(df, key, pos, split_rows, min_width=span_us, span_us=span_us)
-    dense = largest_frame > DENSE_FRAME_ROWS
-
-    def frames(rows: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        if dense:
-            return _trailing_columns(rows, keys, x, span_us, keep, tie)
-        return _sliding_columns(rows, keys, x, span_us, keep)
-
-    if hot is None:
-        return frames(df.withColumn("_pos", pos), [key], cols)
-    tagged = _tag_chunks(df, key, pos, hot)
-    chunk_end = F.col("_lo") + (F.col("_chunk") + 1) * F.col("_width")
-    halo = tagged.filter(F.col("_hot") & (F.col("_pos") >= chunk_end - span_us)).select(
-        *cols, "_pos", (F.col("_chunk") + 1).alias("_chunk"), F.lit(True).alias("_halo")
-    )
-    rows = tagged.select(*cols, "_pos", "_chunk", F.lit(False).alias("_halo")).unionByName(halo)
-    out = frames(rows, [key, "_chunk"], [*cols, "_halo"]).filter(~F.col("_halo"))
-    return out.select(*cols, "n", "mean", "stddev")
+    rows = df.select("*", F.unix_micros(F.col(time_col).cast("timestamp")).alias("_pos"),
+                     stretch_of(df, time_col, width).alias("_own"))
+    needed_next = F.col("_pos") >= (F.col("_own") + 1) * F.lit(width) - span_us
+    stretches = F.when(needed_next, F.array("_own", F.col("_own") + 1)).otherwise(F.array("_own"))
+    rows = rows.select("*", F.explode(stretches).alias("_stretch"))
+    out = _trailing_columns(rows, [key, "_stretch"], F.col(value), span_us, [*cols, "_own", "_stretch"], tie)
+    return out.filter(F.col("_own") == F.col("_stretch")).select(*cols, "n", "mean", "stddev")
 
 
 _UNIT_MICROS = {

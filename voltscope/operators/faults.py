@@ -60,9 +60,9 @@ def inject_faults(readings: DataFrame, p: float = 0.01, seed: int = 42, variant:
 
 
 def detector_backtest(injected: DataFrame, k: float = rules.DEFAULT_K,
-                      split_rows: int = baselines.DEFAULT_SPLIT_ROWS) -> DataFrame:
+                      width: int | None = None) -> DataFrame:
     """How many injected and clean readings the detector flags, and as what."""
-    stats = baselines.cumulative_stats(injected, split_rows=split_rows)
+    stats = baselines.cumulative_stats(injected, width=width)
     labelled = rules.label_anomalies(stats, k)
     t = F.col("anomaly_type")
     return labelled.groupBy("injected").agg(

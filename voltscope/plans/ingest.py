@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltscope.config import work_dir
 from voltscope.functions.payload_json import MILLIS, SECONDS, anomaly_payload
 from voltscope.operators import baselines, rules
+from voltscope.schemas import SEQ_READING
 from voltscope.sources import payloads
 from voltscope.sources.tables import read_table
 
@@ -51,11 +53,13 @@ def scored_in_arrival_order(readings: DataFrame, k: float = rules.DEFAULT_K) ->
 def detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Messages processed, readings parsed, unreadable payloads, anomalies found and error rate.
 
-    Parsed and unparsed messages are counted in one aggregation over a union,
-    so the table is read for the counts and once more for the detector.
+    Payloads are parsed once: the readings are stored in the shared work area
+    and read from there by the counts and the detector.
     """
     messages = read_table(spark, folder, "reading_messages")
-    parsed = payloads.lenient_readings(messages, keep=("seq",))
+    landed = f"{work_dir(spark, 'detection_summary')}/readings"
+    payloads.lenient_readings(messages, keep=("seq",)).select(*SEQ_READING.fieldNames()).write.parquet(landed)
+    parsed = spark.read.schema(SEQ_READING).parquet(landed)
     anomalies = scored_in_arrival_order(parsed).select(F.lit(0).alias("_m"), F.lit(0).alias("_p"), F.lit(1).alias("_a"))
     counted = messages.select(F.lit(1).alias("_m"), F.lit(0).alias("_p"), F.lit(0).alias("_a")).unionByName(
         parsed.select(F.lit(0).alias("_m"), F.lit(1).alias("_p"), F.lit(0).alias("_a"))

@@ -52,9 +52,12 @@ def with_day_parts(df: DataFrame, time_col: str = "timestamp") -> DataFrame:
 
 def write_daily_parquet(df: DataFrame, path: str, time_col: str = "timestamp",
                         records_per_file: int = DEFAULT_RECORDS_PER_FILE, mode: str = "append") -> None:
-    """Parquet under year=/month=/day= of ``time_col``; rows of one day are clustered before writing."""
+    """Parquet under year=/month=/day= of ``time_col``; rows of one day are clustered before writing.
+
+    Adaptive execution deals a large day out to several tasks and joins small ones.
+    """
     parts = with_day_parts(df, time_col)
-    (parts.repartition("year", "month", "day")
+    (parts.hint("rebalance", "year", "month", "day")
      .write.mode(mode).option("maxRecordsPerFile", str(records_per_file))
      .partitionBy("year", "month", "day").parquet(path))
 

@@ -192,9 +192,8 @@ def detection_summary(messages: DataFrame, state_root: str, totals_root: str, ch
     totals_schema = "events_processed long, readings_parsed long, anomalies_detected long"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        parsed = payloads.lenient_readings(batch, keep=("seq",)).persist()
         try:
-            parsed = payloads.lenient_readings(batch, keep=("seq",))
             state = upsert.read_latest(spark, state_root, METER_STATE, below=batch_id)
             anomalies, new_state = continue_detection(parsed, state, order=("seq",), changed_only=True)
             counts = (batch.select(F.lit(1).alias("m"), F.lit(0).alias("p"), F.lit(0).alias("a"))
@@ -210,7 +209,7 @@ def detection_summary(messages: DataFrame, state_root: str, totals_root: str, ch
             upsert.upsert(spark, state_root, new_state, ["meter_id"], batch_id)
             counts.write.mode("overwrite").parquet(upsert.version_path(totals_root, batch_id))
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, trigger).start(), trigger)
