@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from voltscope.plans import ingest, reports, reports_sql
+from voltscope.operators import baselines, rules
+from voltscope.plans import health, ingest, reports, reports_sql
+from voltscope.sources.tables import read_table
 from tests.duck import compare, duck
 
 
@@ -34,3 +36,60 @@ def test_outage_intervals_match_sql(spark, data_root, sf, width):
     got = reports.meter_outage_intervals(spark, folder, width=width)
     compare(got, duck(folder), reports_sql.METER_OUTAGE_INTERVALS_SQL, ["meter_id", "first_seq"])
     assert got.count() > 0
+
+
+def test_restated_anomalies_follow_from_live_ones_and_changes(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    readings = read_table(spark, folder, "meter_readings")
+    types = lambda order: {r.seq: r.anomaly_type for r in rules.classify(baselines.cumulative_stats(readings, order=order)).collect()}
+    live, restated = types(("seq",)), types(("timestamp", "seq"))
+    changes = reports.anomaly_restatement(spark, folder).collect()
+    assert {r.change for r in changes} >= {"added", "withdrawn"}
+    for r in changes:
+        assert live.pop(r.seq, None) == r.live_type != r.restated_type
+        if r.restated_type:
+            live[r.seq] = r.restated_type
+    assert live == restated
+
+
+def test_dashboard_reductions_follow_the_panels(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = health.dashboard_reductions(spark, folder).collect()
+    counts = health.anomaly_counts(spark, folder).toPandas().sort_values("window_start")
+    found = {r.labels["severity"]: (r.last, r.max, r.sum) for r in rows if r.panel == "anomaly_counts"}
+    assert found == {s: (g.anomalies.iloc[-1], None, g.anomalies.sum()) for s, g in counts.groupby("severity")}
+    rates = health.ingestion_rate(spark, folder).toPandas().sort_values("window_start")
+    rates["key"] = [tuple(sorted(dict(m).items())) for m in rates["labels"]]
+    found = {tuple(sorted(r.labels.items())): (r.last, r.max, r.sum) for r in rows if r.panel == "ingestion_rate"}
+    assert found == {k: (g.rate.iloc[-1], g.rate.max(), None) for k, g in rates.groupby("key")}
+
+
+def test_outage_minutes_of_made_up_readings(spark):
+    """One outage over midnight and a gap, one without an end, and one of a single reading."""
+    rows = [
+        (1, "a", "2025-06-01 23:40:00", 0.0), (2, "a", "2025-06-01 23:50:00", float("nan")), (3, "a", "2025-06-03 00:20:00", -0.0),
+        (4, "a", "2025-06-03 00:30:00", 240.0), (5, "a", "2025-06-03 12:00:00", 0.0), (6, "a", "2025-06-03 12:05:00", 0.0),
+        (7, "b", "2025-06-01 00:00:00", 0.0), (8, "c", "2025-06-01 00:00:00", 120.0),
+    ]
+    readings = spark.createDataFrame(rows, "seq long, meter_id string, at string, voltage double").withColumn("timestamp", F.to_timestamp("at"))
+    found = {(r.meter_id, str(r.day)): r.outage_minutes for r in reports.outage_minutes(readings).collect()}
+    assert found == {("a", "2025-06-01"): 20.0, ("a", "2025-06-02"): 1440.0, ("a", "2025-06-03"): 35.0}
+
+
+def test_outage_minutes_match_a_walk_over_every_meter(spark, data_root):
+    readings = read_table(spark, f"{data_root}/sf0.01", "meter_readings")
+    walked, rows = {}, readings.select("meter_id", F.unix_micros("timestamp").alias("t"), "seq", "voltage").toPandas()
+    for meter, group in rows[rows.voltage.notna()].sort_values(["t", "seq"]).groupby("meter_id"):
+        start = last = None
+        for t, v in zip(group.t, group.voltage):
+            if start is not None:
+                last = t
+            if v == 0 and start is None:
+                start = last = t
+            elif v != 0 and start is not None:
+                walked[meter] = walked.get(meter, 0) + t - start
+                start = None
+        if start is not None:
+            walked[meter] = walked.get(meter, 0) + last - start
+    found = {r.meter_id: r.m for r in reports.outage_minutes(readings).groupBy("meter_id").agg(F.sum("outage_minutes").alias("m")).collect()}
+    assert found == pytest.approx({m: us / 60e6 for m, us in walked.items() if us})

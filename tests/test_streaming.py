@@ -1,12 +1,14 @@
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
 from voltscope.operators import baselines, rules
 from voltscope.plans import health, ingest, outputs, streams
-from voltscope.sources import replay
+from voltscope.sinks import archive
+from voltscope.sources import payloads, replay
 from voltscope.sources.tables import read_stream_table, read_table
 from voltscope.streaming import jobs
 
@@ -167,3 +169,17 @@ def test_far_future_reading_neither_stops_nor_changes_detection(spark, baseline)
     readings = readings.select("seq", "meter_id", F.timestamp_seconds("s").alias("timestamp"), "voltage", "current", "temperature", "status")
     found = [_key(_run_split(spark, readings, baseline, slices)) for slices in (1, 2, 6)]
     assert found[0] == found[1] == found[2] and 55 in found[0]
+
+
+def test_enriched_archive_equals_batch_statistics_for_any_split(spark, data_root, tmp_path):
+    messages = read_table(spark, f"{data_root}/sf0.001", "reading_messages")
+    columns = ["seq", "meter_id", "timestamp", "voltage", "mean", "stddev"]
+    expected = baselines.cumulative_stats(payloads.lenient_readings(messages, keep=("seq",)), order=("seq",)).select(*columns).toPandas()
+    replay.write_slices(messages, f"{tmp_path}/source", replay.seq_bounds(messages, 3))
+    source = read_stream_table(spark, f"{tmp_path}/source", "reading_messages", max_files_per_trigger=1)
+    jobs.enriched_archive(source, f"{tmp_path}/archive", f"{tmp_path}/checkpoint")
+    archived = archive.read_daily_parquet(spark, f"{tmp_path}/archive")
+    assert archived.select("batch").distinct().count() == 3
+    got = archived.select(*columns).toPandas()
+    by_seq = lambda frame: frame.sort_values("seq").reset_index(drop=True)
+    pd.testing.assert_frame_equal(by_seq(got), by_seq(expected), atol=1e-3, check_dtype=False)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
@@ -124,3 +126,31 @@ def dashboard_refresh(spark: SparkSession, folder: str, span: str = DASHBOARD_RA
     for p in panels[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _reductions(df: DataFrame, panel: str, value: str, labels_col: Column, shown: set[str]) -> DataFrame:
+    """One row per series of a panel with the reductions it shows; the others are null."""
+    v = F.col("v")
+    reductions = {"last": F.max_by(v, F.when(v.isNotNull(), F.col("window_start"))), "max": F.max(v), "sum": F.sum(v)}
+    keyed = df.select(labels_col.alias("labels"), labels_key(labels_col).alias("_k"), "window_start", F.col(value).cast("double").alias("v"))
+    reduced = keyed.groupBy("_k").agg(
+        F.any_value("labels").alias("labels"),
+        *[(how if name in shown else F.lit(None).cast("double")).alias(name) for name, how in reductions.items()])
+    return reduced.select(F.lit(panel).alias("panel"), "labels", *reductions)
+
+
+def dashboard_reductions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dashboard series over the whole history as its panel shows it: last value, maximum or sum."""
+    samples = _samples(spark, folder)
+    inout = metrics.records_in_out(samples)
+    panels = [
+        _reductions(metrics.ingestion_rate(samples), "ingestion_rate", "rate", F.col("labels"), {"last", "max"}),
+        _reductions(metrics.latency_p99(samples), "latency_p99", "p99", F.col("labels"), {"last"}),
+        _reductions(inout, "records_in", "records_in", _map_of("cluster"), {"sum"}),
+        _reductions(inout, "records_out", "records_out", _map_of("cluster"), {"sum"}),
+        _reductions(metrics.error_rate(samples), "error_rate", "rate", F.col("labels"), {"sum"}),
+        _reductions(anomaly_counts(spark, folder), "anomaly_counts", "anomalies", _map_of("severity"), {"sum", "last"}),
+        _reductions(metrics.dead_letter_backlog(samples), "dead_letter_backlog", "backlog",
+                    _map_of("cluster", "consumergroup", "partition"), {"last"}),
+    ]
+    return reduce(DataFrame.unionByName, panels)

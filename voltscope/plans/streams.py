@@ -98,6 +98,13 @@ def readings_archive_daily(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_daily_parquet(spark, f"{base}/archive")
 
 
+def stream_enriched_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming archive of readings with the running mean and deviation they were scored against."""
+    base = work_dir(spark, "stream_enriched_archive")
+    jobs.enriched_archive(table_stream(spark, folder, "reading_messages"), f"{base}/archive", f"{base}/checkpoint")
+    return archive.read_daily_parquet(spark, f"{base}/archive").drop("batch")
+
+
 def archive_anomalies_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming archive of anomaly records as JSON lines in hourly folders."""
     base = work_dir(spark, "archive_anomalies_hourly")

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltscope.functions.payload_json import SECONDS, anomaly_payload, hour_bucket
-from voltscope.operators import metrics
-from voltscope.operators.incremental import continue_detection
+from voltscope.operators import baselines, metrics, rules
+from voltscope.operators.incremental import continue_detection, merge_states, state_of
 from voltscope.operators.points import points_with_seq
 from voltscope.operators.rules import original_event
 from voltscope.schemas import METER_STATE, SEQ_READING
@@ -62,6 +62,39 @@ def stream_detect(readings: DataFrame, out: str, checkpoint: str, baseline: str
     return run(_trigger(writer, trigger).start(), trigger)
 
 
+def _scored(readings: DataFrame, state_root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """A micro-batch scored in arrival order from the saved voltage totals, and the totals to save after it.
+
+    The totals are versioned by batch, so a batch that runs again starts from the same ones.
+    """
+    state = upsert.read_latest(readings.sparkSession, state_root, METER_STATE, below=batch_id)
+    scored = baselines.cumulative_stats(readings, order=("seq",), initial=state)
+    return scored, merge_states(state, state_of(readings), changed_only=True)
+
+
+def enriched_archive(messages: DataFrame, out: str, checkpoint: str, trigger: str = AVAILABLE) -> StreamingQuery:
+    """Keep every reading with the mean and deviation it was scored against, under year=/month=/day=/batch=.
+
+    The voltage totals of each meter lie beside the checkpoint.
+    """
+    state_root = f"{checkpoint.rstrip('/')}_state"
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        readings = payloads.lenient_readings(batch, keep=("seq",)).persist()
+        try:
+            scored, totals = _scored(readings, state_root, batch_id)
+            days = archive.with_day_parts(scored.drop("n")).withColumn("batch", F.lit(batch_id))
+            (days.hint("rebalance", "year", "month", "day")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year", "month", "day", "batch").parquet(out))
+            upsert.upsert(readings.sparkSession, state_root, totals, ["meter_id"], batch_id)
+        finally:
+            readings.unpersist()
+
+    writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
+
+
 def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_folder: str | None = None,
                       bootstrap_servers: str | None = None, console: bool = False,
                       trigger: str = AVAILABLE) -> StreamingQuery:
@@ -70,12 +103,15 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
     Each micro-batch of anomalies is computed once and then written to the
     anomaly table, published as camelCase JSON to the anomaly topic without a
     record key and, when ``console`` is set, printed where the tasks run, every row.
+    The voltage totals of each meter lie beside the checkpoint; a busy meter is
+    scored in several tasks.
     """
-    readings = payloads.lenient_readings(messages, keep=("seq",))
-    detected = detect_stream(readings, "cumulative")
+    state_root = f"{checkpoint.rstrip('/')}_state"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def sink(messages: DataFrame, batch_id: int) -> None:
+        readings = payloads.lenient_readings(messages, keep=("seq",)).persist()
+        scored, totals = _scored(readings, state_root, batch_id)
+        batch = rules.classify(scored).drop("n", "mean", "stddev").persist()
         try:
             batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
             events = anomaly_events(batch).select(anomaly_payload(time_format=SECONDS).alias("value"))
@@ -83,10 +119,12 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
                 topic.publish(events, ANOMALY_TOPIC, topic_folder, bootstrap_servers, batch_id=batch_id)
             if console:
                 batch.select("seq", "meter_id", "anomaly_type", "severity", "deviation").foreach(print)
+            upsert.upsert(readings.sparkSession, state_root, totals, ["meter_id"], batch_id)
         finally:
             batch.unpersist()
+            readings.unpersist()
 
-    writer = detected.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, trigger).start(), trigger)
 
 
