@@ -76,7 +76,23 @@ def test_copied_lines_leave_the_first(spark):
     assert copies == {1: [], 2: [(1, 1)], 3: [(0, 1)], 4: [], 5: [], 6: []}
     left = {row.doc_id: row for row in line_copies.without_copied_lines(docs).collect()}
     assert left[2].text == "first words of the second document\nand a good many last words of it"
-    assert left[2].n_chars == len(left[2].text) and left[3].text == shared and left[4].text is None and left[1].text == rows[0][1]
+    assert left[2].n_chars == len(left[2].text) and left[3].text == "" and left[4].text is None and left[1].text == rows[0][1]
+
+
+def test_only_near_duplicates_keep_copied_lines(spark):
+    lines = lambda name, n: [f"{name} {letter * 5} is what only this line says of {letter * 4} and {letter * 3}" for letter in "abcdefghij"[:n]]
+    first, second = lines("harbour", 10), lines("orchard", 10)
+    stray = "a closing line that the second text has from the first"
+    rows = {
+        1: [*first, stray],
+        2: [*second, stray],
+        3: [*first[:5], "words of its own", *second[:5]],
+        4: [*second, "a few last words", stray],
+        5: ["nothing but one line that stands here over and over"] * 4,
+    }
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in rows.items()], "doc_id long, text string")
+    left = {row.doc_id: row.text.split("\n") for row in line_copies.without_copied_lines(docs).collect()}
+    assert left == {1: rows[1], 2: second, 3: ["words of its own"], 4: [*second, "a few last words"], 5: rows[5][:1]}
 
 
 def test_empty_table(spark, docs):

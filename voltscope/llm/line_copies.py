@@ -18,17 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltscope.llm.components import components, forest, in_block_pairs, linked
+from voltscope.llm.near_duplicates import SHINGLE_WORDS, SIMILAR_PERCENT
 from voltscope.llm.tables import read_corpus_table, saved
-from voltscope.llm.text_arrays import common_prefix, common_suffix, mixed, running_hash, stretch_hash, text_slices
+from voltscope.llm.text_arrays import common_prefix, common_suffix, mixed, running_hash, shingle_sets, stretch_hash, text_slices
 
 EDITS = 2
 #: Shorter lines are too common to count as copies.
 LINE_BYTES = 20
-#: A text of which more than this share is copied lines is a copy as a whole and left to document deduplication.
+#: A text of which more than this share is copied lines may be a copy as a whole; those are left to document deduplication.
 COPIED_SHARE = 0.5
 MEETING_LINES = 8192
 MEETING_BYTES = 1 << 23
@@ -239,8 +240,8 @@ def copied_lines(docs: DataFrame) -> DataFrame:
     """Per document its lines and which of them copy a line of an earlier document or place.
 
     The first line of a class, by doc_id and place, is the original.  Returns
-    doc_id, document_key, n_lines, n_bytes and copies: an array of (line,
-    n_bytes, original_doc_id).  Null texts have one empty line; lines under 20
+    doc_id, document_key, n_lines, n_bytes and copies: an array of (line, bytes,
+    original_doc_id, original_key, original_line).  Null texts have one empty line; lines under 20
     bytes are never copies.
     """
     keyed = _keyed(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
@@ -253,31 +254,94 @@ def copied_lines(docs: DataFrame) -> DataFrame:
     nodes = nodes.withColumn("component", F.coalesce("component", "node"))
     originals = nodes.groupBy("component").agg(F.min("first").alias("original"))
     originals = nodes.join(originals, "component").select("node", "original")
+    source = [F.col(f"original.{name}").alias(f"original_{short}") for name, short in (("doc_id", "doc_id"), ("document_key", "key"), ("line", "line"))]
     copies = (
         places.join(originals, "node")
         .where(here != F.col("original"))
         .groupBy("document_key")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "bytes", F.col("original.doc_id").alias("original_doc_id")))).alias("copies"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "bytes", *source))).alias("copies"))
     )
     return described.join(copies, "document_key", "left").select(
         "doc_id", "document_key", F.size("lines").alias("n_lines"), F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_bytes"), "copies"
     )
 
 
+def _main_originals(found: DataFrame) -> DataFrame:
+    """Per document the other one that most of its copied bytes come from, and the copied lines it would lose as a copy of that one.
+
+    Those are the lines from elsewhere and the repeats.  Documents that only
+    repeat themselves are left out.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies, chosen = batch.column("copies"), []
+            line, size, source, place = (copies.flatten().field(name).to_numpy() for name in ("line", "bytes", "original_key", "original_line"))
+            edges = np.concatenate([[0], np.cumsum(copies.value_lengths().to_numpy())])
+            for key, start, end in zip(batch.column("document_key").to_pylist(), edges[:-1], edges[1:], strict=True):
+                part = slice(start, end)
+                other = source[part] != key
+                if other.any():
+                    sources, number = np.unique(source[part][other], return_inverse=True)
+                    main = sources[np.argmax(np.bincount(number, size[part][other]))]
+                    of_main = np.flatnonzero(source[part] == main)
+                    once = of_main[np.unique(place[part][of_main], return_index=True)[1]]
+                    chosen.append((key, int(main), np.delete(line[part], once)))
+            keys, mains, lines = zip(*chosen, strict=True) if chosen else ((), (), ())
+            columns = [pa.array(keys, pa.int64()), pa.array(mains, pa.int64()), pa.array(lines, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["document_key", "main", "elsewhere"])
+
+    return found.select("document_key", "copies").mapInArrow(choose, "document_key long, main long, elsewhere array<int>")
+
+
+def _without(text: Column, lines: Column) -> Column:
+    """The text without the lines of these numbers; all of it where ``lines`` is null."""
+    return F.when(lines.isNull(), text).otherwise(F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains(lines, i)), "\n"))
+
+
+def _whole_copies(texts: DataFrame, copied: DataFrame, mostly_copied: DataFrame) -> DataFrame:
+    """Those of ``mostly_copied`` that document deduplication will find to be near-duplicates of their main originals.
+
+    Both texts are compared as they will be then: the original without its
+    copied lines, the copy without those from elsewhere.
+    """
+    wanted = mostly_copied.select("main").distinct().withColumnRenamed("main", "document_key")
+    originals = texts.join(wanted, "document_key").dropDuplicates(["document_key"]).join(copied, "document_key", "left")
+    originals = originals.select(F.col("document_key").alias("main"), _without(F.col("text"), F.col("copied")).alias("original"))
+    own = texts.join(mostly_copied, "document_key").select("document_key", "main", "elsewhere", _without(F.col("text"), F.col("elsewhere")).alias("text"))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = []
+            for a, b in zip(*(shingle_sets(batch.column(name), SHINGLE_WORDS) for name in ("text", "original")), strict=True):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                alike.append(common > 0 and 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
+            yield batch.select(["document_key", "main", "elsewhere"]).filter(pa.array(alike, pa.bool_()))
+
+    near = own.join(originals, "main").select("document_key", "main", "elsewhere", "text", "original")
+    near = saved(near.mapInArrow(similar, "document_key long, main long, elsewhere array<int>").dropDuplicates(["document_key"]), "line_copies")
+    # An original that is itself kept as a copy keeps more lines than it was compared with.
+    return near.join(near.select(F.col("document_key").alias("main")), "main", "left_anti").select("document_key", "elsewhere")
+
+
 def without_copied_lines(docs: DataFrame) -> DataFrame:
     """The documents without lines copied from others; all other columns unchanged but for n_chars, which follows the text.
 
-    Texts that consist mostly of copied lines stay whole: taking out what they
-    share with their original would leave a torso that no longer looks like it.
+    Near-duplicates of one other document keep the lines they share with it:
+    without them, a torso would be left that no longer looks like its original,
+    and document deduplication could not drop it.
     """
-    drop = copied_lines(docs).where(F.aggregate("copies.bytes", F.lit(0).cast("long"), lambda a, b: a + b) <= COPIED_SHARE * F.col("n_bytes"))
-    drop = drop.select(F.col("document_key").alias("key_of_copies"), F.col("copies.line").alias("copied_lines")).distinct()
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     placed = docs.select(F.struct("*").alias("document"), text.alias("text"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("document_key"))
-    joined = placed.join(drop, F.col("document_key") == F.col("key_of_copies"), "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("copied_lines", i)), "\n")
-    new_text = F.when(F.col("copied_lines").isNull(), F.col("document.text")).otherwise(kept)
-    columns = {name: F.col("document")[name] for name in docs.columns} | {"text": new_text}
+    found = saved(copied_lines(docs).where("copies is not null").dropDuplicates(["document_key"]), "line_copies")
+    copied = found.select("document_key", F.col("copies.line").alias("copied"))
+    mostly = found.where(F.aggregate("copies.bytes", F.lit(0).cast("long"), lambda a, b: a + b) > COPIED_SHARE * F.col("n_bytes"))
+    whole = _whole_copies(placed.select("document_key", "text"), copied, saved(_main_originals(mostly), "line_copies"))
+    drop = copied.join(whole, "document_key", "left").select("document_key", F.coalesce("elsewhere", "copied").alias("copied_lines"))
+    joined = placed.join(drop, "document_key", "left")
+    kept = _without(F.col("text"), F.col("copied_lines"))
+    columns = {name: F.col("document")[name] for name in docs.columns}
+    columns["text"] = F.when(F.col("copied_lines").isNull(), columns["text"]).otherwise(kept)
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("copied_lines").isNull(), columns["n_chars"]).otherwise(F.length(kept))
     return joined.select(*(column.alias(name) for name, column in columns.items()))
