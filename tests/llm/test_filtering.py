@@ -77,12 +77,13 @@ def test_mixture_meets_targets_and_repeats_itself(docs):
     assert words == sum(row.taken for row in rows)
 
 
-def test_groups_match_brute_force(docs):
+@pytest.mark.parametrize("options, size", [({}, 5), ({"words": 4}, 4)])
+def test_groups_match_brute_force(docs, options, size):
     rows = [row for row in documents() if row[0] is not None]
     shingles = []
     for _, text, *_ in rows:
         words = WORD.findall("".join(c.lower() if c.isascii() else c for c in text or ""))
-        shingles.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
+        shingles.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     label = list(range(len(rows)))
     for _ in rows:
         for i, a in enumerate(shingles):
@@ -90,9 +91,9 @@ def test_groups_match_brute_force(docs):
                 if a and 100 * len(a & b) >= 80 * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
     expected = Counter((row[0], len(s), min(rows[j][0] for j in range(len(rows)) if label[j] == label[i])) for i, (row, s) in enumerate(zip(rows, shingles)))
-    found = near_duplicates.near_duplicate_groups(docs.where("doc_id is not null")).collect()
+    found = near_duplicates.near_duplicate_groups(docs.where("doc_id is not null"), **options).collect()
     assert Counter((row.doc_id, row.n_shingles, row.component_id) for row in found) == expected
-    one_each = near_duplicates.keep_one_of_each(docs)
+    one_each = near_duplicates.keep_one_of_each(docs, **options)
     assert one_each.columns == docs.columns
     assert one_each.count() == len(set(label)) + 1
 

@@ -30,7 +30,7 @@ from voltscope.llm.components import components, in_block_pairs, linked
 from voltscope.llm.tables import read_corpus_table, saved
 from voltscope.llm.text_arrays import mixed, shingle_sets
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 HASHES, BANDS, BATCH = 128, 32, 16
 MISS = 1e-9
@@ -72,13 +72,13 @@ def least_matches(threshold: float = SIMILAR_PERCENT / 100, miss: float = MISS)
     return found
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(docs: DataFrame, words: int) -> DataFrame:
     """Set size, set digest and signature of each document; empty documents have no signature."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, signatures = [], [], []
-            for shingles in shingle_sets(batch.column("text"), SHINGLE_WORDS):
+            for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 digests.append(set_digest(shingles) if len(shingles) else None)
                 signatures.append(signature(shingles).view(np.int64) if len(shingles) else None)
@@ -148,7 +148,7 @@ def _clusters(classes: DataFrame) -> DataFrame:
     return components(linked(met, pairs))
 
 
-def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> DataFrame:
+def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame, words: int) -> DataFrame:
     """Links between classes of one cluster, decided on their full shingle sets."""
     members = clusters.join(classes.select("node", "n_shingles", "digest", F.col("example").alias("doc_id")), "node")
     size = members.groupBy("component").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"))
@@ -159,7 +159,7 @@ def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> Da
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = list(shingle_sets(batch.column("text"), SHINGLE_WORDS))
+            found = list(shingle_sets(batch.column("text"), words))
             # Where an id is repeated, only the text with the class's set counts.
             right = [len(s) > 0 and set_digest(s) == d for s, d in zip(found, batch.column("digest").to_pylist(), strict=True)]
             kept = batch.select(["node", "component", "blocks"]).filter(pa.array(right, pa.bool_()))
@@ -179,8 +179,8 @@ def _exact_links(docs: DataFrame, classes: DataFrame, clusters: DataFrame) -> Da
     return linked(in_block_pairs(full, ["component"], "blocks").select("node", "meeting", "shingles"), pairs)
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """Group documents whose shingle sets are at least 80% similar, directly or through others.
+def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """Group documents whose sets of shingles of ``words`` words are at least 80% similar, directly or through others.
 
     One row per input row: doc_id, n_shingles, component_id (the smallest
     doc_id of the group), row_id and keeper (the one row_id of the group that
@@ -188,7 +188,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     linked with nothing.  Columns other than doc_id and text take no part.
     Rows that repeat an id stay separate documents.
     """
-    described = saved(_described(docs).withColumn("row_id", F.monotonically_increasing_id()), "near_duplicates")
+    described = saved(_described(docs, words).withColumn("row_id", F.monotonically_increasing_id()), "near_duplicates")
     first = F.min(F.struct("doc_id", "row_id"))
     classes = saved(
         described.where("n_shingles > 0")
@@ -197,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("digest", "first", "copies", "n_shingles", "bands", F.col("first.row_id").alias("node"), F.col("first.doc_id").alias("example")),
         "near_duplicates",
     )
-    groups = components(_exact_links(docs, classes, _clusters(classes)))
+    groups = components(_exact_links(docs, classes, _clusters(classes), words))
     leaders = groups.join(classes, "node").groupBy("component").agg(F.min("first").alias("leader"))
     joined = groups.join(leaders, "component").select("node", "leader")
     moved = classes.join(joined, "node", "left").where("copies > 1 or leader is not null").select("digest", F.coalesce("leader", "first").alias("leader"))
@@ -210,16 +210,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of every group of near-duplicates, all columns unchanged."""
     numbered = docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row_number"))
     numbered = saved(numbered, "near_duplicates")
-    groups = near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), F.col("document.text").alias("text")))
+    groups = near_duplicate_groups(numbered.select(F.col("row_number").alias("doc_id"), F.col("document.text").alias("text")), words)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row_number"))
     return numbered.join(dropped, "row_number", "left_anti").select("document.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate groups of the whole documents table and which document of each is kept."""
-    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    """Near-duplicate groups of the whole documents table, by shingles of four words, and which document of each is kept."""
+    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"), words=4)
     return groups.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
