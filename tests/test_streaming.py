@@ -79,6 +79,19 @@ def test_trailing_stream_matches_brute_force(spark, data_root):
     assert any(v[0] == "Voltage Spike" for v in want.values())
 
 
+def test_trailing_frames_are_whole_however_late_a_reading_is(spark):
+    # Made-up readings: a steady meter around midnight, the same 60 days on, then spikes that arrive 60 days late.
+    minute = [10 * i for i in range(-12, 12)]
+    times = [*minute, *(60 * 86400 + s for s in minute * 5), 115, -5, 86400 * 30]
+    rows = [(i, "m", s, 300.0 if i >= 144 else 240.0 + i % 2, 1.0, 1.0, None) for i, s in enumerate(times)]
+    df = spark.createDataFrame(rows, "seq long, meter_id string, at long, voltage double, current double, temperature double, status string")
+    df = df.select("seq", "meter_id", F.timestamp_seconds(F.col("at") + 1_750_032_000).alias("timestamp"), "voltage", "current", "temperature", "status")
+    want = _trailing_brute_force(df.collect(), 5 * 60 * 1e6)
+    assert set(want) == {144, 145}
+    assert _key(_run_split(spark, df, "trailing", 1)) == want
+    assert _key(_run_split(spark, df, "trailing", 6)) == want
+
+
 def test_nan_voltage_survives_the_detector(spark):
     # Made-up readings: one meter whose history holds a NaN voltage, then a failure.
     rows = [(i, "m", None, v, 1.0, 1.0, "FAILURE" if i == 3 else None)
