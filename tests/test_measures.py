@@ -23,6 +23,15 @@ def test_learned_detector_finds_held_out_planted_spikes(spark, data_root):
     planted.unpersist()
 
 
+def test_learned_detector_judges_every_reading(spark):
+    # Made-up readings: five steady meters, then a new meter with a usual and an unusual reading, and one without voltage.
+    rows = [(i, f"m{i % 5}", i, 240.0 + i * 7 % 11 / 10, 5.0 + i * 5 % 13 / 10, 20.0 + i * 3 % 17 / 10) for i in range(1000)]
+    rows += [(1000, "new", 1000, 240.5, 5.5, 20.5), (1001, "new", 1001, 900.0, 5.5, 20.5), (1002, "m1", 1002, float("nan"), 5.5, 20.5)]
+    readings = spark.createDataFrame(rows, "seq long, meter_id string, at long, voltage double, current double, temperature double")
+    found = learned.learned_anomalies(readings.withColumn("timestamp", F.timestamp_seconds("at"))).collect()
+    assert {r.seq: (r.reason, r.score is None) for r in found} == {1001: ("unusual", False), 1002: ("no voltage", True)}
+
+
 def test_dashboard_has_every_panel(spark, data_root):
     got = health.dashboard_refresh(spark, f"{data_root}/sf0.1")
     panels = {r.panel for r in got.select("panel").distinct().collect()}
