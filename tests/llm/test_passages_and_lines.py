@@ -69,11 +69,11 @@ def test_close_lines_match_plain_edit_distance():
 def test_copied_lines_leave_the_first(spark):
     shared = "this line stands in several documents"
     own = "\n".join(f"{word} is what only this line of the first document says" for word in ("bread", "water", "salt", "iron ore"))
-    rows = [(1, f"{own}\n{shared}"), (2, f"first words of the second document\n{shared}!\nand a good many last words of it"), (3, shared), (4, None), (5, "short\nshort"), (6, "")]
+    rows = [(1, f"{own}\n{shared}"), (2, f"first words of the second document\n{shared}!\nand a good many last words of it"), (3, shared), (4, None), (5, "short\nshort\n \n \nshor"), (6, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "length(text) as n_chars", "'x' as copies", "0 as lines")
     found = {row.doc_id: row for row in line_copies.copied_lines(docs).collect()}
     copies = {i: [(c.line, c.original_doc_id) for c in row.copies or []] for i, row in found.items()}
-    assert copies == {1: [], 2: [(1, 1)], 3: [(0, 1)], 4: [], 5: [], 6: []}
+    assert copies == {1: [], 2: [(1, 1)], 3: [(0, 1)], 4: [], 5: [(1, 5)], 6: []}
     left = {row.doc_id: row for row in line_copies.without_copied_lines(docs).collect()}
     assert left[2].text == "first words of the second document\nand a good many last words of it"
     assert left[2].n_chars == len(left[2].text) and left[3].text == "" and left[4].text is None and left[1].text == rows[0][1]

@@ -24,10 +24,10 @@ from pyspark.sql import functions as F
 from voltscope.llm.components import components, forest, in_block_pairs, linked
 from voltscope.llm.near_duplicates import SHINGLE_WORDS, SIMILAR_PERCENT
 from voltscope.llm.tables import read_corpus_table, saved
-from voltscope.llm.text_arrays import common_prefix, common_suffix, mixed, running_hash, shingle_sets, stretch_hash, text_slices
+from voltscope.llm.text_arrays import common_prefix, common_suffix, mixed, running_hash, shingle_sets, stretch_hash, text_slices, with_words
 
 EDITS = 2
-#: Shorter lines are too common to count as copies.
+#: Two edits make another line of a shorter one, so only exact copies of those count.
 LINE_BYTES = 20
 #: A text of which more than this share is copied lines may be a copy as a whole; those are left to document deduplication.
 COPIED_SHARE = 0.5
@@ -120,13 +120,13 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Per document its lines' hashes and sizes; lines too short to count have hash 0."""
+    """Per document its lines' hashes and sizes; lines without words have hash 0."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_slices(batch.column("text")):
                 starts, ends, text = line_bounds(data, offsets)
-                lines = np.where(ends - starts >= LINE_BYTES, stretch_hash(running_hash(data), starts, ends) | np.uint64(1), np.uint64(0)).view(np.int64)
+                lines = np.where(with_words(data, starts, ends), stretch_hash(running_hash(data), starts, ends) | np.uint64(1), np.uint64(0)).view(np.int64)
                 bounds = pa.array(np.searchsorted(text, np.arange(len(offsets))).astype(np.int32))
                 part = batch.slice(row, len(offsets) - 1)
                 lists = [pa.ListArray.from_arrays(bounds, pa.array(x)) for x in (lines, (ends - starts).astype(np.int32))]
@@ -242,7 +242,7 @@ def copied_lines(docs: DataFrame) -> DataFrame:
     The first line of a class, by doc_id and place, is the original.  Returns
     doc_id, document_key, n_lines, n_bytes and copies: an array of (line, bytes,
     original_doc_id, original_key, original_line).  Null texts have one empty line; lines under 20
-    bytes are never copies.
+    bytes count as copies only of equal ones, and lines without words never.
     """
     keyed = _keyed(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     described = saved(_lines(keyed), "line_copies")

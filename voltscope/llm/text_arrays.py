@@ -107,6 +107,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return at, np.flatnonzero(ends) + 1, np.searchsorted(at, offsets)
 
 
+def with_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of the stretches hold a word, that is anything but blanks."""
+    inside = np.concatenate([[0], np.cumsum(~_BLANK[data])])
+    return inside[ends] > inside[starts]
+
+
 def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """For every text the sorted distinct hashes of its runs of ``size`` words, A-Z as a-z.
 
