@@ -47,10 +47,10 @@ def test_phrases_equal_plain_counting(spark):
     assert collocations.collocations(table.limit(0)).count() == 0
 
 
-def test_long_blocks_are_ranked_in_steps():
-    words, piece = pa.array(["a", "b"] * 4 + ["c"]), np.zeros(9, int)
-    count = lambda start, begins: Counter({p: n for phrases, counts in collocations._run(words[start : start + begins + 2], piece[start : start + begins + 2], begins) for p, n in zip(phrases.to_pylist(), counts.tolist())})
-    assert count(0, 9) == count(0, 4) + count(4, 4) + count(8, 4)
+def test_blocks_of_many_words_are_halved():
+    words, piece = pa.array(["a", "b", "c", "d"] * 4 + ["e"]), np.repeat([0, 1], [9, 8])
+    count = lambda ranks: sum((Counter(dict(zip(phrases.to_pylist(), n.tolist()))) for phrases, n in collocations._run(words, piece, 17, ranks)), Counter())
+    assert count(4) == count(99) and count(99)["a b c"] == 3
 
 
 def test_products_beyond_64_bits_stay_exact(spark, monkeypatch):

@@ -32,10 +32,11 @@ SCALE = 1_000_000
 ABSORBED_PERCENT = 50
 PHRASES_PER_LANGUAGE = 2000
 NO_LANGUAGE = "und"
-#: Ranks take 21 bits, so that three fit a number; so many words are ranked at once.
+#: Ranks take 21 bits, so that three fit a number; so many different words are ranked at once.
 _BITS = 21
-_RANKED_WORDS = 1 << _BITS
-BLOCK_BYTES = 1 << 23
+_RANKS = 1 << _BITS
+BLOCK_BYTES = 1 << 24
+_PHRASES_AT_ONCE = 1 << 16
 _FIRST_ROUND = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -59,24 +60,33 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]
     return pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(letters)]), piece
 
 
-def _run(words: pa.Array, piece: np.ndarray, begins: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The distinct phrases of one, two and three words that begin within the first ``begins`` words, with their counts."""
+def _run(words: pa.Array, piece: np.ndarray, begins: int, ranks: int = _RANKS) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The distinct phrases of one, two and three words that begin within the first ``begins`` words, with their counts.
+
+    A block with more than ``ranks`` different words is halved.
+    """
     coded = words.dictionary_encode()
+    if len(coded.dictionary) > ranks:
+        half = begins // 2
+        yield from _run(words[: half + 2], piece[: half + 2], half, ranks)
+        yield from _run(words[half:], piece[half:], begins - half, ranks)
+        return
     order = pc.sort_indices(coded.dictionary)
     vocabulary = coded.dictionary.take(order)
     rank = np.empty(len(order), np.int64)
     rank[order.to_numpy()] = np.arange(len(order))
-    ids = rank[coded.indices.to_numpy()]
-    keys = ids
+    ids = keys = rank[coded.indices.to_numpy()]
     for size in (1, 2, 3):
         if size > 1:
-            within = piece[: -size + 1] == piece[size - 1 :]
             keys = (keys[:-1] << _BITS) | ids[size - 1 :]
-        else:
-            within = np.ones(len(keys), bool)
-        phrases, counts = np.unique(keys[:begins][within[:begins]], return_counts=True)
-        parts = [vocabulary.take(pa.array((phrases >> (_BITS * i)) & ((1 << _BITS) - 1))) for i in reversed(range(size))]
-        yield pc.binary_join_element_wise(*parts, " "), counts
+        found = keys[:begins][piece[: len(keys)][:begins] == piece[size - 1 :][:begins]]
+        found.sort()
+        edges = np.flatnonzero(np.diff(found, prepend=-1, append=-1))
+        for start in range(0, len(edges) - 1, _PHRASES_AT_ONCE):
+            at = edges[start : start + _PHRASES_AT_ONCE + 1]
+            phrases = found[at[:-1]]
+            parts = [vocabulary.take(pa.array((phrases >> (_BITS * i)) & (_RANKS - 1))) for i in reversed(range(size))]
+            yield pc.binary_join_element_wise(*parts, " "), np.diff(at)
 
 
 def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -90,10 +100,8 @@ def _runs(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Re
         words, piece = _words(np.concatenate([data for data, _ in texts]), starts)
         if len(words):
             yield batch_of(lang, pa.array([""]), np.array([len(words)]))
-            step = _RANKED_WORDS - 2
-            for start in range(0, len(words), step):
-                for phrases, counts in _run(words.slice(start, step + 2), piece[start : start + step + 2], step):
-                    yield batch_of(lang, phrases, counts)
+            for phrases, counts in _run(words, piece, len(words)):
+                yield batch_of(lang, phrases, counts)
 
     def batch_of(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.repeat(lang, len(phrases)), phrases, pa.array(counts, pa.int64())], names=["lang", "phrase", "occurrences"])
@@ -118,7 +126,8 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, block_bytes: int =
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col("text").cast("string").alias("text"))
     runs = texts.mapInArrow(partial(_runs, block_bytes=block_bytes), "lang string, phrase string, occurrences long")
     # Runs are added up once, after the shuffle: most phrases of a block are distinct already.
-    return runs.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences")).where(f"occurrences >= {least} or phrase = ''")
+    # Dealt out by ranges they stay in order, so neighbours share their beginnings and compress well.
+    return runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("occurrences").alias("occurrences")).where(f"occurrences >= {least} or phrase = ''")
 
 
 def _cut(words: Column, at: int) -> tuple[Column, Column]:
