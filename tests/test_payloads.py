@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voltscope.functions.payload_json import MILLIS, anomaly_payload
 from voltscope.plans import ingest
+from voltscope.sinks.landing import land_once
 from voltscope.sources import payloads
 
 # Made-up payloads: one well-formed reading and damaged variants of it.
@@ -324,3 +325,46 @@ def test_far_off_timestamps_give_readings(spark):
     messages = spark.createDataFrame([(i, _variant(timestamp=ms)) for i, ms in enumerate(millis)], "seq long, value string")
     for readings in (payloads.lenient_readings(messages), payloads.strict_readings(messages)):
         assert [r[0] for r in readings.orderBy("seq").select(F.unix_millis("timestamp")).collect()] == millis
+
+
+def test_text_that_closes_the_frame_is_a_dead_letter(spark):
+    # Made-up payloads that end the list they are parsed in, or only hold brackets.
+    good = _variant(status="[1]],")
+    breaking = [good + tail for tail in ('],"z":[0', '],"payload":[' + good, '],"whole":[0', "],[", "}", "]")]
+    assert [r.seq for r in payloads.lenient_readings(_msgs(spark, [good, *breaking])).collect()] == [0]
+    assert sorted(r.seq for r in payloads.dead_letters(_msgs(spark, [good, *breaking])).collect()) == list(range(1, 7))
+
+
+def _repaired_reference(value):
+    """The payload with the certain repairs made, or as it was."""
+    try:
+        doc = json.loads(value, parse_constant=_reject_constant)
+    except (TypeError, ValueError):
+        return value
+    if not isinstance(doc, dict):
+        return value
+    if "meter_id" not in doc and "meterId" in doc:
+        doc["meter_id"] = doc["meterId"]
+    for field in ("timestamp", "voltage", "current", "temperature"):
+        if isinstance(doc.get(field), str) and re.fullmatch(r"-?(0|[1-9]\d*)(\.\d+)?([eE][-+]?\d+)?", doc[field], re.ASCII):
+            doc[field] = json.loads(doc[field])
+    return json.dumps(doc)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_replayed_letters_equal_strict_readings_of_repaired_payloads(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    letters = ingest.dead_letters(spark, folder).collect()
+    repaired = spark.createDataFrame([(r.seq, _repaired_reference(r.value)) for r in letters], "seq long, value string")
+    expected = {r.seq: str(r) for r in payloads.strict_readings(repaired).collect()}
+    got = ingest.dead_letter_replay(spark, folder)
+    assert sorted(r.seq for r in got.collect()) == sorted(r.seq for r in letters)
+    assert {r.seq: str(r) for r in got.where("recovered").drop("recovered").collect()} == expected and expected
+    assert got.where("not recovered and (meter_id is not null or timestamp is not null or voltage is not null)").count() == 0
+
+
+def test_landing_twice_adds_nothing(spark, scratch):
+    rows = spark.range(10).withColumnRenamed("id", "seq")
+    for part in (rows.where("seq < 6"), rows, rows):
+        land_once(part, f"{scratch}/table")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/table").collect()) == list(range(10))

@@ -46,6 +46,15 @@ def stretch_of(df: DataFrame, column: str, width: int | None = None) -> Column:
     return F.coalesce(F.floor(position / F.lit(width or usual)), F.lit(_UNPLACED)).cast("long")
 
 
+def arrival_width(df: DataFrame, column: str = "seq") -> int:
+    """How wide stretches of ``column`` must be to hold some ``NUMBER_WIDTH`` readings each, whatever its step.
+
+    A topic's sequence numbers may lie thousands apart.  Starts one small aggregation.
+    """
+    least, most, rows = df.agg(F.min(column), F.max(column), F.count(column)).first()
+    return max(1, (most - least + 1) * NUMBER_WIDTH // rows) if rows else NUMBER_WIDTH
+
+
 def _with_stats(df: DataFrame, n: Column, total: Column, total_sq: Column, keep_sums: bool) -> list[Column]:
     cols = [n.cast("long").alias("n"), mean_of(n, total).alias("mean"), stddev_of(n, total, total_sq).alias("stddev")]
     if keep_sums:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
 from voltscope.functions.series import label, labels_key
-from voltscope.operators import alerts, metrics
+from voltscope.operators import alerts, metrics, service_levels
 from voltscope.operators.baselines import span_micros
 from voltscope.schemas import METRIC_SAMPLE
 from voltscope.sources.tables import read_table
@@ -29,6 +29,11 @@ def latency_p99(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.latency_p99(_samples(spark, folder))
 
 
+def service_level_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latency windows and recoveries of each deployment against the required service levels."""
+    return service_levels.service_level_report(_samples(spark, folder))
+
+
 def records_in_out(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.records_in_out(_samples(spark, folder))
 

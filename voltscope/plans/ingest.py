@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from voltscope.config import work_dir
 from voltscope.functions.payload_json import MILLIS, SECONDS, anomaly_payload
 from voltscope.operators import baselines, rules
-from voltscope.schemas import SEQ_READING
+from voltscope.schemas import DEAD_LETTER, SEQ_READING
+from voltscope.sinks.landing import land_once
 from voltscope.sources import payloads
 from voltscope.sources.tables import read_table
 
@@ -28,6 +29,20 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.dead_letters(read_table(spark, folder, "reading_messages"))
 
 
+def dead_letter_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair rejected payloads where their meaning is certain and land them as readings.
+
+    The queue itself stays as it is; the result says of each letter whether it
+    was recovered.  Landing again adds nothing.
+    """
+    base = work_dir(spark, "dead_letter_replay")
+    dead_letters(spark, folder).write.parquet(f"{base}/queue")
+    payloads.repaired(spark.read.schema(DEAD_LETTER).parquet(f"{base}/queue")).write.parquet(f"{base}/judged")
+    judged = spark.read.parquet(f"{base}/judged")
+    land_once(judged.where("recovered").drop("recovered"), f"{base}/readings")
+    return judged
+
+
 def anomaly_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """camelCase JSON payload of every stored anomaly record, keyed by seq."""
     events = read_table(spark, folder, "anomaly_events")

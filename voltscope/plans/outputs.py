@@ -78,6 +78,13 @@ def avro_export(spark: SparkSession, folder: str) -> DataFrame:
     return avro.read_readings(spark, out)
 
 
+def anomaly_avro_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Hand anomaly records over as Avro files, those that do not fit the schema set aside; read the files back."""
+    out = work_dir(spark, "anomaly_avro_exchange")
+    avro.write_anomalies(read_table(spark, folder, "anomaly_events"), f"{out}/avro", f"{out}/quarantine")
+    return avro.read_anomalies(spark, f"{out}/avro")
+
+
 def anomaly_points(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly records as points; the highest seq wins per (meter_id, severity, time)."""
     return points.anomaly_points(read_table(spark, folder, "anomaly_events"))

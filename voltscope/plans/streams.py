@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
+from voltscope.operators import incidents
 from voltscope.plans.ingest import summary_columns
 from voltscope.schemas import SEQ_READING
-from voltscope.sinks import archive, topic, upsert
+from voltscope.sinks import archive, delivery_log, topic, upsert
 from voltscope.sources import replay
 from voltscope.sources.tables import read_stream_table, read_table, table_path
 from voltscope.streaming import jobs
@@ -78,6 +79,21 @@ def stream_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "meter_id", "timestamp", "voltage", "status", "anomaly_type", "severity", "threshold_used", "deviation")
 
 
+def stream_anomaly_dual_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The main job with two sinks, the anomaly topic and the point store; what both hold at the end."""
+    base = work_dir(spark, "stream_anomaly_dual_write")
+    sinks = {"topic": delivery_log.topic_sink(f"{base}/topics"), "points": delivery_log.point_sink(f"{base}/points")}
+    jobs.live_detection(table_stream(spark, folder, "reading_messages"), f"{base}/anomalies", f"{base}/checkpoint", sinks, f"{base}/dead_letters")
+    return delivery_log.delivered(spark, f"{base}/topics", f"{base}/points")
+
+
+def stream_anomaly_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents folded from the stored anomaly records as they stream in."""
+    base = work_dir(spark, "stream_anomaly_incidents")
+    jobs.anomaly_incidents(table_stream(spark, folder, "anomaly_events"), f"{base}/incidents", f"{base}/checkpoint")
+    return incidents.incidents(incidents.fold(upsert.read_parts(spark, f"{base}/incidents", incidents.PARTS)))
+
+
 def ingest_with_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Strict ingestion: accepted readings and dead letters, every message in exactly one."""
     base = work_dir(spark, "ingest_with_dead_letters")

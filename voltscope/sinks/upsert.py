@@ -13,7 +13,7 @@ without a transactional table format on the classpath.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,23 @@ def _fs(spark: SparkSession, root: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    fs, at = _fs(spark, path)
+    return fs.exists(at)
+
+
+def file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The full names and sizes of all files below a folder; none if it is missing."""
+    if not table_exists(spark, path):
+        return {}
+    fs, at = _fs(spark, path)
+    found, files = {}, fs.listFiles(at, True)
+    while files.hasNext():
+        status = files.next()
+        found[status.getPath().toString()] = status.getLen()
+    return found
+
+
 def _committed(spark: SparkSession, root: str, prefix: str) -> list[int]:
     fs, path = _fs(spark, root)
     if not fs.exists(path):
@@ -100,3 +117,18 @@ def read_latest(spark: SparkSession, root: str, schema, keys: Sequence[str] = ("
                 below: int | None = None, order: str | None = None) -> DataFrame | None:
     """The merged table (keyed by ``keys``) as of versions below ``below``."""
     return read_merged(spark, root, schema, keys, order, below)
+
+
+def read_parts(spark: SparkSession, root: str, schema, below: int | None = None) -> DataFrame | None:
+    """The latest snapshot and all later updates as they were written, for tables whose rows are folded, not replaced."""
+    snaps = [s for s in _committed(spark, root, _SNAPSHOT) if below is None or s < below]
+    later = [v for v in versions(spark, root) if v > (snaps[-1] if snaps else -1) and (below is None or v < below)]
+    paths = [_snapshot_path(root, s) for s in snaps[-1:]] + [version_path(root, v) for v in later]
+    return spark.read.schema(schema).parquet(*paths) if paths else None
+
+
+def add_part(spark: SparkSession, root: str, rows: DataFrame, version: int, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Record ``rows`` as version ``version``; every COMPACT_EVERY versions all parts are folded into a snapshot."""
+    rows.write.mode("overwrite").parquet(version_path(root, version))
+    if version > 0 and version % COMPACT_EVERY == 0:
+        fold(read_parts(spark, root, rows.schema, below=version + 1)).write.mode("overwrite").parquet(_snapshot_path(root, version))

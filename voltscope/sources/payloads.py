@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltscope.config import configure
+from voltscope.schemas import READING_FIELDS
 
 REQUIRED = ("meter_id", "timestamp", "voltage", "current", "temperature")
 NUMERIC = ("voltage", "current", "temperature")
@@ -42,9 +43,10 @@ def _decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed document, its type and each field (as Variant) with its JSON type."""
     configure(messages.sparkSession)
     # The parser ignores text after the first value.  Inside a list with a key after it, such text breaks the
-    # list or makes it longer.
+    # list or makes it longer.  Text that closes the list itself has a bracket too many, which an object does not allow.
     framed = F.try_parse_json(F.concat(F.lit('{"payload":['), F.col(value), F.lit('],"whole":1}')))
-    whole = F.variant_get("_framed", "$.whole", "variant").isNotNull() & F.variant_get("_framed", "$.payload[1]", "variant").isNull()
+    balanced = F.when(F.col(value).contains("]"), F.try_parse_json(F.concat(F.lit('{"payload":'), F.col(value), F.lit("}"))).isNotNull()).otherwise(True)
+    whole = F.variant_get("_framed", "$.whole", "variant").isNotNull() & F.variant_get("_framed", "$.payload[1]", "variant").isNull() & balanced
     doc = F.when(whole, F.variant_get("_framed", "$.payload[0]", "variant"))
     out = messages.select("*", framed.alias("_framed")).select(*messages.columns, doc.alias("_doc"))
     fields = [F.variant_get(F.col("_doc"), f"$.{f}", "variant").alias(f"_v_{f}") for f in FIELD_ORDER]
@@ -196,7 +198,37 @@ def _reason(value: str) -> Column:
 
 def validated(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every message with ``_accepted``, ``_field`` and ``_reason`` plus the strict reading columns."""
-    d = _decoded(messages, value)
+    return _judged(_decoded(messages, value), messages.columns, value)
+
+
+#: A JSON number and nothing else.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
+
+
+def _mended(d: DataFrame) -> DataFrame:
+    """Read the key ``meterId`` where ``meter_id`` is missing, and numbers that were sent as text."""
+    fields = {"meter_id": F.coalesce("_v_meter_id", F.variant_get("_doc", "$.meterId", "variant"))}
+    for f in ("timestamp", *NUMERIC):
+        text = F.when(_type(f) == "STRING", _as_text(f))
+        fields[f] = F.when(text.rlike(JSON_NUMBER), F.try_parse_json(text)).otherwise(F.col(f"_v_{f}"))
+    d = d.withColumns({f"_v_{f}": column for f, column in fields.items()})
+    return d.withColumns({f"_t_{f}": F.schema_of_variant(f"_v_{f}") for f in fields})
+
+
+def repaired(letters: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
+    """Judge rejected payloads again after repairing what is certain.
+
+    One row per payload: ``recovered`` and, where it is true, the reading.  The
+    documented key ``meterId`` stands in for a missing ``meter_id``, and a text
+    that is exactly a number counts as that number.
+    """
+    v = _judged(_mended(_decoded(letters, value)), letters.columns, value)
+    reading = [F.when(F.col("_accepted"), F.col(f"_reading.{c}")).alias(c) for c in READING_FIELDS]
+    judged = v.select(*keep, F.col("_accepted").alias("recovered"), "_accepted", F.struct(*READING_FIELDS).alias("_reading"))
+    return judged.select(*keep, "recovered", *reading)
+
+
+def _judged(d: DataFrame, columns: list[str], value: str) -> DataFrame:
     d = d.withColumn("_field", F.when(_is_object(), _failing_field()))
     failing_type = F.lit(None).cast("string")
     for f in FIELD_ORDER:
@@ -206,7 +238,7 @@ def validated(messages: DataFrame, value: str = "value") -> DataFrame:
     numbers = {f: F.try_variant_get(F.col(f"_v_{f}"), "$", "double") for f in NUMERIC}
     ms = F.try_variant_get(F.col("_v_timestamp"), "$", "long")
     return d.select(
-        *messages.columns, "_accepted", "_field",
+        *columns, "_accepted", "_field",
         F.when(~F.col("_accepted"), _reason(value)).alias("_reason"),
         *_reading(ms, _as_text("meter_id"), numbers),
     )

@@ -13,17 +13,19 @@ is there and stop (backfills, replays, tests).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltscope.functions.payload_json import SECONDS, anomaly_payload, hour_bucket
-from voltscope.operators import baselines, metrics, rules
+from voltscope.operators import baselines, incidents, metrics, rules
 from voltscope.operators.incremental import continue_detection, merge_states, state_of
 from voltscope.operators.points import points_with_seq
 from voltscope.operators.rules import original_event
 from voltscope.schemas import METER_STATE, SEQ_READING
-from voltscope.sinks import archive, topic, upsert
+from voltscope.sinks import archive, delivery_log, topic, upsert
 from voltscope.sources import payloads
 from voltscope.streaming.detector import detect_stream
 
@@ -68,7 +70,7 @@ def _scored(readings: DataFrame, state_root: str, batch_id: int) -> tuple[DataFr
     The totals are versioned by batch, so a batch that runs again starts from the same ones.
     """
     state = upsert.read_latest(readings.sparkSession, state_root, METER_STATE, below=batch_id)
-    scored = baselines.cumulative_stats(readings, order=("seq",), initial=state)
+    scored = baselines.cumulative_stats(readings, order=("seq",), initial=state, width=baselines.arrival_width(readings))
     return scored, merge_states(state, state_of(readings), changed_only=True)
 
 
@@ -128,6 +130,47 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
     return run(_trigger(writer, trigger).start(), trigger)
 
 
+def live_detection(messages: DataFrame, out: str, checkpoint: str, sinks: Mapping[str, delivery_log.Sink], dead_letters: str,
+                   trigger: str = AVAILABLE) -> StreamingQuery:
+    """The main job for several sinks: anomalies are stored under ``out``, then delivered from there to each sink.
+
+    Every sink retries and resumes on its own (see :mod:`voltscope.sinks.delivery_log`).
+    The logs and the voltage totals of each meter lie beside the checkpoint.
+    """
+    beside = checkpoint.rstrip("/")
+
+    def sink(messages: DataFrame, batch_id: int) -> None:
+        spark, stored = messages.sparkSession, f"{out}/batch={batch_id}"
+        readings = payloads.lenient_readings(messages, keep=("seq",)).persist()
+        try:
+            scored, totals = _scored(readings, f"{beside}_state", batch_id)
+            anomalies = rules.classify(scored).drop("n", "mean", "stddev")
+            anomalies.write.mode("overwrite").parquet(stored)
+            delivery_log.deliver_to_each(spark.read.schema(anomalies.schema).parquet(stored), batch_id, sinks, f"{beside}_log", dead_letters)
+            upsert.upsert(spark, f"{beside}_state", totals, ["meter_id"], batch_id)
+        finally:
+            readings.unpersist()
+
+    writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
+
+
+def anomaly_incidents(anomalies: DataFrame, table_root: str, checkpoint: str, pause: str = incidents.PAUSE,
+                      trigger: str = AVAILABLE) -> StreamingQuery:
+    """Fold each meter's anomalies into incidents; the table is up to date after every micro-batch.
+
+    A batch writes only the parts it adds.  No incident is ever closed, so late
+    records still lengthen incidents or join two.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fold = lambda parts: incidents.fold(parts, pause)
+        upsert.add_part(batch.sparkSession, table_root, fold(incidents.parts_of(batch)), batch_id, fold)
+
+    writer = anomalies.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
+
+
 def ingest_with_dead_letters(messages: DataFrame, accepted_out: str, dead_letter_out: str, checkpoint: str,
                              trigger: str = AVAILABLE) -> StreamingQuery:
     """Strict validation: valid readings to a table, every rejected payload to the dead-letter output."""
