@@ -18,7 +18,7 @@ from voltscope.schemas import SEQ_READING
 from voltscope.sinks import archive, delivery_log, topic, upsert
 from voltscope.sources import replay
 from voltscope.sources.tables import read_stream_table, read_table, table_path
-from voltscope.streaming import jobs
+from voltscope.streaming import jobs, stage_metrics
 
 DETECTED_COLUMNS = ["seq", "meter_id", "anomaly_type", "severity", "threshold_used", "deviation"]
 
@@ -79,6 +79,14 @@ def stream_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
         "seq", "meter_id", "timestamp", "voltage", "status", "anomaly_type", "severity", "threshold_used", "deviation")
 
 
+def stream_stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Throughput, latency and errors of each stage of the main job, counted while it runs."""
+    base = work_dir(spark, "stream_stage_metrics")
+    jobs.anomaly_detection(table_stream(spark, folder, "reading_messages"), f"{base}/anomalies", f"{base}/checkpoint",
+                           topic_folder=f"{base}/topics", metrics_root=f"{base}/metrics")
+    return stage_metrics.stage_report(spark, f"{base}/metrics")
+
+
 def stream_anomaly_dual_write(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with two sinks, the anomaly topic and the point store; what both hold at the end."""
     base = work_dir(spark, "stream_anomaly_dual_write")

@@ -27,6 +27,7 @@ from voltscope.operators.rules import original_event
 from voltscope.schemas import METER_STATE, SEQ_READING
 from voltscope.sinks import archive, delivery_log, topic, upsert
 from voltscope.sources import payloads
+from voltscope.streaming import stage_metrics
 from voltscope.streaming.detector import detect_stream
 
 AVAILABLE = "available"
@@ -98,7 +99,7 @@ def enriched_archive(messages: DataFrame, out: str, checkpoint: str, trigger: st
 
 
 def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_folder: str | None = None,
-                      bootstrap_servers: str | None = None, console: bool = False,
+                      bootstrap_servers: str | None = None, console: bool = False, metrics_root: str | None = None,
                       trigger: str = AVAILABLE) -> StreamingQuery:
     """The main job: payloads -> lenient readings -> per-meter state in arrival order -> anomalies.
 
@@ -106,15 +107,21 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
     anomaly table, published as camelCase JSON to the anomaly topic without a
     record key and, when ``console`` is set, printed where the tasks run, every row.
     The voltage totals of each meter lie beside the checkpoint; a busy meter is
-    scored in several tasks.
+    scored in several tasks.  ``metrics_root`` names a table of the running
+    totals of each stage, brought up to date after every micro-batch.
     """
     state_root = f"{checkpoint.rstrip('/')}_state"
 
     def sink(messages: DataFrame, batch_id: int) -> None:
-        readings = payloads.lenient_readings(messages, keep=("seq",)).persist()
+        watch = stage_metrics.Watch()
+        readings = watch.counted(payloads.lenient_readings(watch.counted(messages, "messages"), keep=("seq",)), "readings").persist()
         scored, totals = _scored(readings, state_root, batch_id)
-        batch = rules.classify(scored).drop("n", "mean", "stddev").persist()
+        watch.finished("ingestion")
+        batch = watch.counted(rules.classify(scored).drop("n", "mean", "stddev"), "anomalies").persist()
         try:
+            if metrics_root:
+                batch.count()
+                watch.finished("processing")
             batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
             events = anomaly_events(batch).select(anomaly_payload(time_format=SECONDS).alias("value"))
             if topic_folder or bootstrap_servers:
@@ -122,6 +129,9 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
             if console:
                 batch.select("seq", "meter_id", "anomaly_type", "severity", "deviation").foreach(print)
             upsert.upsert(readings.sparkSession, state_root, totals, ["meter_id"], batch_id)
+            if metrics_root:
+                watch.finished("storage")
+                stage_metrics.publish(readings.sparkSession, metrics_root, batch_id, watch)
         finally:
             batch.unpersist()
             readings.unpersist()
