@@ -20,15 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltscope.functions.payload_json import SECONDS, anomaly_payload, hour_bucket
-from voltscope.operators import baselines, incidents, metrics, rules
-from voltscope.operators.incremental import continue_detection, merge_states, state_of
+from voltscope.operators import incidents, metrics, rules
+from voltscope.operators.incremental import continue_detection
 from voltscope.operators.points import points_with_seq
 from voltscope.operators.rules import original_event
 from voltscope.schemas import METER_STATE, SEQ_READING
 from voltscope.sinks import archive, delivery_log, topic, upsert
 from voltscope.sources import payloads
-from voltscope.streaming import stage_metrics
-from voltscope.streaming.detector import detect_stream
+from voltscope.streaming import detector, stage_metrics
 
 AVAILABLE = "available"
 ANOMALY_TOPIC = "anomalies"
@@ -57,22 +56,22 @@ def anomaly_events(detected: DataFrame) -> DataFrame:
 
 
 def stream_detect(readings: DataFrame, out: str, checkpoint: str, baseline: str = "cumulative",
-                  trigger: str = AVAILABLE, **options) -> StreamingQuery:
-    """Anomalies of a reading stream to a Parquet table (exactly once per micro-batch)."""
-    detected = detect_stream(readings, baseline, **options)
-    writer = (detected.writeStream.format("parquet").option("path", out)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return run(_trigger(writer, trigger).start(), trigger)
-
+                  k: float = rules.DEFAULT_K, trigger: str = AVAILABLE, **options) -> StreamingQuery:
+    """Anomalies of a reading stream to a Parquet table under batch=, by one of :data:`detector.BASELINES`."""
+    rules.check_threshold(k)
+    state_root = f"{checkpoint.rstrip('/')}_state"
 
-def _scored(readings: DataFrame, state_root: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """A micro-batch scored in arrival order from the saved voltage totals, and the totals to save after it.
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            scored, save = detector.BASELINES[baseline](batch, state_root, batch_id, **options)
+            rules.classify(scored, k).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+            save()
+        finally:
+            batch.unpersist()
 
-    The totals are versioned by batch, so a batch that runs again starts from the same ones.
-    """
-    state = upsert.read_latest(readings.sparkSession, state_root, METER_STATE, below=batch_id)
-    scored = baselines.cumulative_stats(readings, order=("seq",), initial=state, width=baselines.arrival_width(readings))
-    return scored, merge_states(state, state_of(readings), changed_only=True)
+    writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
 
 
 def enriched_archive(messages: DataFrame, out: str, checkpoint: str, trigger: str = AVAILABLE) -> StreamingQuery:
@@ -85,12 +84,12 @@ def enriched_archive(messages: DataFrame, out: str, checkpoint: str, trigger: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         readings = payloads.lenient_readings(batch, keep=("seq",)).persist()
         try:
-            scored, totals = _scored(readings, state_root, batch_id)
+            scored, save = detector.cumulative(readings, state_root, batch_id)
             days = archive.with_day_parts(scored.drop("n")).withColumn("batch", F.lit(batch_id))
             (days.hint("rebalance", "year", "month", "day")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year", "month", "day", "batch").parquet(out))
-            upsert.upsert(readings.sparkSession, state_root, totals, ["meter_id"], batch_id)
+            save()
         finally:
             readings.unpersist()
 
@@ -115,7 +114,7 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
     def sink(messages: DataFrame, batch_id: int) -> None:
         watch = stage_metrics.Watch()
         readings = watch.counted(payloads.lenient_readings(watch.counted(messages, "messages"), keep=("seq",)), "readings").persist()
-        scored, totals = _scored(readings, state_root, batch_id)
+        scored, save = detector.cumulative(readings, state_root, batch_id)
         watch.finished("ingestion")
         batch = watch.counted(rules.classify(scored).drop("n", "mean", "stddev"), "anomalies").persist()
         try:
@@ -128,7 +127,7 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
                 topic.publish(events, ANOMALY_TOPIC, topic_folder, bootstrap_servers, batch_id=batch_id)
             if console:
                 batch.select("seq", "meter_id", "anomaly_type", "severity", "deviation").foreach(print)
-            upsert.upsert(readings.sparkSession, state_root, totals, ["meter_id"], batch_id)
+            save()
             if metrics_root:
                 watch.finished("storage")
                 stage_metrics.publish(readings.sparkSession, metrics_root, batch_id, watch)
@@ -153,11 +152,11 @@ def live_detection(messages: DataFrame, out: str, checkpoint: str, sinks: Mappin
         spark, stored = messages.sparkSession, f"{out}/batch={batch_id}"
         readings = payloads.lenient_readings(messages, keep=("seq",)).persist()
         try:
-            scored, totals = _scored(readings, f"{beside}_state", batch_id)
+            scored, save = detector.cumulative(readings, f"{beside}_state", batch_id)
             anomalies = rules.classify(scored).drop("n", "mean", "stddev")
             anomalies.write.mode("overwrite").parquet(stored)
             delivery_log.deliver_to_each(spark.read.schema(anomalies.schema).parquet(stored), batch_id, sinks, f"{beside}_log", dead_letters)
-            upsert.upsert(spark, f"{beside}_state", totals, ["meter_id"], batch_id)
+            save()
         finally:
             readings.unpersist()
 
@@ -221,10 +220,12 @@ def archive_anomalies_hourly(anomalies: DataFrame, out: str, checkpoint: str, tr
 def fan_out(readings: DataFrame, topic_folder: str, archive_out: str, checkpoint: str,
             console: bool = False, trigger: str = AVAILABLE) -> StreamingQuery:
     """Detect once per micro-batch and write the anomalies to the topic and to the hourly archive."""
-    detected = detect_stream(readings, "cumulative")
+    state_root = f"{checkpoint.rstrip('/')}_state"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        events = anomaly_events(batch)
+        batch = batch.persist()
+        scored, save = detector.cumulative(batch, state_root, batch_id)
+        events = anomaly_events(rules.classify(scored))
         lines = events.select("seq", F.col("original_event.timestamp").alias("_ts"),
                               anomaly_payload(time_format=SECONDS).alias("value")).persist()
         try:
@@ -234,10 +235,12 @@ def fan_out(readings: DataFrame, topic_folder: str, archive_out: str, checkpoint
              .partitionBy("hour", "batch").text(archive_out))
             if console:
                 lines.select("seq", "value").foreach(print)
+            save()
         finally:
             lines.unpersist()
+            batch.unpersist()
 
-    writer = detected.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return run(_trigger(writer, trigger).start(), trigger)
 
 
