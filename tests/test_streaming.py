@@ -109,7 +109,7 @@ def test_nan_voltage_survives_the_detector(spark):
 
 def test_resume_equals_uninterrupted(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    resumed = streams.stream_resume(spark, folder, slices=5, stops=(1, 2, 4))
+    resumed = streams.stream_resume(spark, folder, slices=5)
     assert resumed.count() == resumed.select("seq").distinct().count()
     assert _key(resumed) == _key(streams.stream_detect(spark, folder))
 
@@ -196,3 +196,11 @@ def test_enriched_archive_equals_batch_statistics_for_any_split(spark, data_root
     got = archived.select(*columns).toPandas()
     by_seq = lambda frame: frame.sort_values("seq").reset_index(drop=True)
     pd.testing.assert_frame_equal(by_seq(got), by_seq(expected), atol=1e-3, check_dtype=False)
+
+
+@pytest.mark.parametrize("archived, deleted", [(0.6, 0.4), (1.0, 0.9), (0.02, 0.0)])
+def test_detection_rebuilt_from_the_archive_equals_one_run(spark, data_root, archived, deleted):
+    folder = f"{data_root}/sf0.001"
+    got = streams.stream_detection_rebuild(spark, folder, archived, deleted)
+    assert got.count() == got.select("seq").distinct().count()
+    assert _key(got) == _key(streams.stream_anomaly_detection(spark, folder))

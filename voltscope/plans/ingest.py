@@ -105,7 +105,7 @@ def ingest_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 1
     does not funnel its values into one task.  Rank error is 1/accuracy.
     """
     messages = read_table(spark, folder, "reading_messages")
-    parsed = payloads.lenient_readings(messages, keep=("kafka_partition", "broker_time"))
+    parsed = payloads.reading_times(messages, keep=("kafka_partition", "broker_time"))
     latency = ((F.unix_micros("broker_time") - F.unix_micros("timestamp")) / F.lit(1000.0)).alias("latency_ms")
     q = F.percentile_approx("latency_ms", [0.5, 0.99], accuracy)
     return (

@@ -20,6 +20,7 @@ from voltscope.sources import replay
 from voltscope.sources.tables import read_stream_table, read_table, table_path
 from voltscope.streaming import jobs, stage_metrics
 
+ANOMALY_COLUMNS = ["seq", "meter_id", "timestamp", "voltage", "status", "anomaly_type", "severity", "threshold_used", "deviation"]
 DETECTED_COLUMNS = ["seq", "meter_id", "anomaly_type", "severity", "threshold_used", "deviation"]
 
 
@@ -48,25 +49,21 @@ def stream_detect_trailing_time(spark: SparkSession, folder: str) -> DataFrame:
     return _detect(spark, folder, "trailing", "stream_detect_trailing_time")
 
 
-def stream_resume(spark: SparkSession, folder: str, slices: int = 4, stops=(1, 3)) -> DataFrame:
-    """Run the detector, stop it after some micro-batches, restart from the checkpoint; union all output.
+# How many files, and so tasks, a replayed slice is spread over.
+SLICE_FILES = 16
 
-    The readings are replayed as ``slices`` seq-ordered slices that arrive
-    over time, one micro-batch each; the job is stopped after the slices in
-    ``stops`` and restarted from the same checkpoint for the rest.
+
+def stream_resume(spark: SparkSession, folder: str, slices: int = 4) -> DataFrame:
+    """Stop the detector after each micro-batch and restart it from its checkpoint; all output together.
+
+    The readings arrive as ``slices`` slices in seq order.
     """
     base = work_dir(spark, "stream_resume")
     readings = read_table(spark, folder, "meter_readings")
     bounds = replay.seq_bounds(readings, slices)
-    done = 0
-    for cut in [*stops, len(bounds)]:
-        cut = min(cut, len(bounds))
-        if cut <= done:
-            continue
-        replay.write_slices(readings, f"{base}/source", bounds, done, cut)
-        done = cut
-        source = read_stream_table(spark, f"{base}/source", "meter_readings", max_files_per_trigger=1)
-        jobs.stream_detect(source, f"{base}/out", f"{base}/checkpoint", "cumulative")
+    for number in range(len(bounds)):
+        replay.write_slices(readings, f"{base}/source", bounds, number, number + 1, files=SLICE_FILES)
+        jobs.stream_detect(read_stream_table(spark, f"{base}/source", "meter_readings"), f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out").select(*DETECTED_COLUMNS)
 
 
@@ -75,8 +72,7 @@ def stream_anomaly_detection(spark: SparkSession, folder: str) -> DataFrame:
     base = work_dir(spark, "stream_anomaly_detection")
     jobs.anomaly_detection(table_stream(spark, folder, "reading_messages"), f"{base}/anomalies",
                            f"{base}/checkpoint", topic_folder=f"{base}/topics", console=True)
-    return spark.read.parquet(f"{base}/anomalies").select(
-        "seq", "meter_id", "timestamp", "voltage", "status", "anomaly_type", "severity", "threshold_used", "deviation")
+    return spark.read.parquet(f"{base}/anomalies").select(*ANOMALY_COLUMNS)
 
 
 def stream_stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,6 +83,28 @@ def stream_stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return stage_metrics.stage_report(spark, f"{base}/metrics")
 
 
+def stream_detection_rebuild(spark: SparkSession, folder: str, archived_share: float = 0.6, deleted_share: float = 0.4) -> DataFrame:
+    """Lose the detector's checkpoint, start anew from the archive, and return what both runs published.
+
+    The first run handles and archives the messages up to ``archived_share`` of
+    the seq range; the topic has dropped those up to ``deleted_share`` by the time
+    the second run starts.
+    """
+    base = work_dir(spark, "stream_detection_rebuild")
+    messages = read_table(spark, folder, "reading_messages")
+    least, most = messages.agg(F.min("seq"), F.max("seq")).first()
+    archived, deleted = (int((least or 0) + share * ((most or 0) - (least or 0))) for share in (archived_share, deleted_share))
+    messages.where(F.col("seq") <= archived).write.parquet(f"{base}/first")
+    messages.where(F.col("seq") > deleted).write.parquet(f"{base}/topic")
+    first, remaining = (read_stream_table(spark, f"{base}/{part}", "reading_messages") for part in ("first", "topic"))
+    jobs.anomaly_detection(first, f"{base}/before", f"{base}/lost", topic_folder=f"{base}/topics")
+    jobs.readings_archive_daily(first, f"{base}/archive", f"{base}/archive_checkpoint")
+
+    upto = jobs.rebuild_state(archive.read_daily_parquet(spark, f"{base}/archive"), f"{base}/checkpoint")
+    jobs.anomaly_detection(remaining.where(F.col("seq") > upto), f"{base}/after", f"{base}/checkpoint", topic_folder=f"{base}/new_topics")
+    return spark.read.parquet(f"{base}/before").unionByName(spark.read.parquet(f"{base}/after")).select(*ANOMALY_COLUMNS)
+
+
 def stream_anomaly_dual_write(spark: SparkSession, folder: str) -> DataFrame:
     """The main job with two sinks, the anomaly topic and the point store; what both hold at the end."""
     base = work_dir(spark, "stream_anomaly_dual_write")
@@ -202,11 +220,13 @@ def detection_latency_p99(spark: SparkSession, folder: str, slices: int = 6) ->
     """
     base = work_dir(spark, "detection_latency_p99")
     messages = read_table(spark, folder, "reading_messages")
-    replay.write_slices(messages, f"{base}/source", replay.seq_bounds(messages, slices))
-    source = read_stream_table(spark, f"{base}/source", "reading_messages", max_files_per_trigger=1)
-    query = jobs.anomaly_detection(source, f"{base}/anomalies", f"{base}/checkpoint", topic_folder=f"{base}/topics")
-    batches = [(int(p["batchId"]), int(p["numInputRows"]), float(p["durationMs"].get("triggerExecution", 0)))
-               for p in query.recentProgress if p["numInputRows"]]
+    bounds, batches = replay.seq_bounds(messages, slices), []
+    for number in range(len(bounds)):
+        replay.write_slices(messages, f"{base}/source", bounds, number, number + 1, files=SLICE_FILES)
+        source = read_stream_table(spark, f"{base}/source", "reading_messages")
+        query = jobs.anomaly_detection(source, f"{base}/anomalies", f"{base}/checkpoint", topic_folder=f"{base}/topics")
+        batches += [(int(p["batchId"]), int(p["numInputRows"]), float(p["durationMs"].get("triggerExecution", 0)))
+                    for p in query.recentProgress if p["numInputRows"]]
     per_batch = spark.createDataFrame(batches, "batch long, records long, duration_ms double")
     # Records-weighted quantile over the (few) batches: the first duration whose
     # cumulative record count reaches 99% of all records.

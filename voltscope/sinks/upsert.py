@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMPACT_EVERY = 16
+#: The version of rows that a table starts with, before the first update.
+BEFORE_ALL = -1
 _UPDATE = "v="
 _SNAPSHOT = "snapshot="
 
@@ -83,7 +85,7 @@ def read_merged(spark: SparkSession, root: str, schema, keys: Sequence[str], ord
                 below: int | None = None) -> DataFrame | None:
     """The table as of versions below ``below``: one row per key, the latest update winning."""
     snaps = [s for s in _committed(spark, root, _SNAPSHOT) if below is None or s < below]
-    base = snaps[-1] if snaps else -1
+    base = snaps[-1] if snaps else BEFORE_ALL - 1
     updates = [v for v in versions(spark, root) if v > base and (below is None or v < below)]
     parts = []
     if snaps:

@@ -22,6 +22,8 @@ and is the same for batch and streaming inputs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -148,16 +150,22 @@ def _reading(ms: Column, meter_id: Column, numbers: dict[str, Column]) -> list[C
     ]
 
 
+def _readable(ms: Column) -> Column:
+    """Whether the lenient reader accepts a payload."""
+    return reduce(lambda so_far, f: so_far & _present(f), REQUIRED, _is_object()) & _in_range_ms(ms)
+
+
 def lenient_readings(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
     """Typed readings from the payloads the lenient reader accepts; others give no row."""
-    d = _decoded(messages, value)
     ms = _lenient_millis()
-    readable = _is_object()
-    for f in REQUIRED:
-        readable = readable & _present(f)
-    readable = readable & _in_range_ms(ms)
     numbers = {f: _lenient_double(f) for f in NUMERIC}
-    return _rows_where(d, readable, [F.col(c) for c in keep] + _reading(ms, _lenient_meter_id(), numbers))
+    return _rows_where(_decoded(messages, value), _readable(ms), [F.col(c) for c in keep] + _reading(ms, _lenient_meter_id(), numbers))
+
+
+def reading_times(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
+    """Only the ``timestamp`` of each reading that :func:`lenient_readings` gives."""
+    ms = _lenient_millis()
+    return _rows_where(_decoded(messages, value), _readable(ms), [*[F.col(c) for c in keep], F.timestamp_millis(ms).alias("timestamp")])
 
 
 def _failing_field() -> Column:

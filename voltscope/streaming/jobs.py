@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltscope.functions.payload_json import SECONDS, anomaly_payload, hour_bucket
 from voltscope.operators import incidents, metrics, rules
-from voltscope.operators.incremental import continue_detection
+from voltscope.operators.incremental import continue_detection, state_of
 from voltscope.operators.points import points_with_seq
 from voltscope.operators.rules import original_event
 from voltscope.schemas import METER_STATE, SEQ_READING
@@ -139,6 +139,17 @@ def anomaly_detection(messages: DataFrame, out: str, checkpoint: str, topic_fold
     return run(_trigger(writer, trigger).start(), trigger)
 
 
+def rebuild_state(archived: DataFrame, checkpoint: str) -> int:
+    """Give a new checkpoint of the main job the voltage totals of the archived readings, where the old one is lost.
+
+    Returns the last archived seq: the job is to be started on the messages after it.
+    """
+    spark = archived.sparkSession
+    upsert.upsert(spark, f"{checkpoint.rstrip('/')}_state", state_of(archived), ["meter_id"], upsert.BEFORE_ALL)
+    last = archived.agg(F.max("seq")).first()[0]
+    return -1 if last is None else last
+
+
 def live_detection(messages: DataFrame, out: str, checkpoint: str, sinks: Mapping[str, delivery_log.Sink], dead_letters: str,
                    trigger: str = AVAILABLE) -> StreamingQuery:
     """The main job for several sinks: anomalies are stored under ``out``, then delivered from there to each sink.
