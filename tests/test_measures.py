@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from voltscope.operators import faults, learned
+from voltscope.schemas import SEQ_READING
 from voltscope.plans import health, streams
 from voltscope.sources.tables import read_table
 
@@ -47,3 +48,8 @@ def test_detection_latency_covers_every_message(spark, data_root):
     assert row.records == read_table(spark, folder, "reading_messages").count()
     assert row.batches == 3 and 0 < row.p99_ms <= row.max_ms
     assert row.meets_requirement == (row.p99_ms <= row.requirement_ms)
+
+
+def test_learned_detector_takes_an_empty_table(spark):
+    readings = spark.createDataFrame([], SEQ_READING)
+    assert learned.learned_anomalies(readings).count() == 0

@@ -168,6 +168,38 @@ def reading_times(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value:
     return _rows_where(_decoded(messages, value), _readable(ms), [*[F.col(c) for c in keep], F.timestamp_millis(ms).alias("timestamp")])
 
 
+def _json_type(value: Column) -> Column:
+    """The JSON type of a parsed value; whole numbers written without fraction or exponent are integers."""
+    kind = F.schema_of_variant(value)
+    beyond_long = kind.startswith("DECIMAL") & kind.endswith(",0)") & (F.abs(F.try_variant_get(value, "$", "double")) >= 2.0**63)
+    return (
+        F.when(kind.isin(*_INTEGER_TYPES) | beyond_long, "integer")
+        .when(kind.isin("DOUBLE", "FLOAT") | kind.startswith("DECIMAL"), "number")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .otherwise(F.lower(kind))
+    )
+
+
+MISSING = "missing"
+EXPECTED_TYPES = {
+    "meter_id": ("string",), "timestamp": ("integer",), **dict.fromkeys(NUMERIC, ("integer", "number")), "status": ("string", "null", MISSING),
+}
+
+
+def field_types(messages: DataFrame, keep: tuple[str, ...] = ("seq",), value: str = "value") -> DataFrame:
+    """Every top-level ``field`` of every payload that is an object, with its JSON ``type``.
+
+    A field of the agreed schema that a payload lacks has the type ``missing``.
+    """
+    d = _decoded(messages, value)
+    document = F.when(_is_object(), F.variant_get("_doc", "$", "map<string,variant>"))
+    found = F.transform(F.map_entries(document), lambda e: F.struct(e["key"].alias("field"), _json_type(e["value"]).alias("type")))
+    absent = F.array(*[F.when(~_present(f), F.struct(F.lit(f).alias("field"), F.lit(MISSING).alias("type"))) for f in FIELD_ORDER])
+    return d.select(*keep, F.inline(F.concat(found, F.array_compact(absent))))
+
+
 def _failing_field() -> Column:
     """First field that is missing or of the wrong JSON type; null for non-objects."""
     checks = {
