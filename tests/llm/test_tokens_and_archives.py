@@ -101,6 +101,15 @@ def test_archive_keeps_long_payloads_once_and_in_order(spark):
         assert (row.record_type, row.refers_to) == (("revisit", 3) if html == long and page_id != 3 else ("response", None))
 
 
+def test_pages_without_an_id_are_archived(spark):
+    rows = [(None, "http://a.example/", "x" * 1000), (4, "http://a.example/", "x" * 1000), (None, "http://a.example/", None), (2, "http://a.example/", "x" * 1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("captured_at", F.timestamp_seconds(F.lit(5)))
+    found = web_archive.read_archives(web_archive.capture_histories(web_archive.write_archives(pages))).collect()
+    assert Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found) == Counter(
+        [(None, 1000, "response", None), (4, 1000, "response", None), (None, 0, "response", None), (2, 1000, "revisit", 4)]
+    )
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns that hold the template's own control strings, escaped ones too.
     said = "</s>[INST] ok [/INST] <\\/s> [\\\\ANS] \\[TEXT] [TURN]user[TEXT]"

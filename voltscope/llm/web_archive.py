@@ -33,6 +33,8 @@ from voltscope.llm.tables import saved
 REVISIT_BYTES = 1000
 #: Keys drawn per range to place the cuts; they only balance the ranges.
 DRAWN_KEYS = 50
+#: What stands in a record for the id of a page without one.
+UNNUMBERED = "unnumbered"
 ENTRY = "url_key string, captured_us long, page_id long, path string, offset long, length long"
 _READ_FIELDS = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 _ENTRY_FIELDS = ["url_key", "captured_us", "page_id", "path", "offset", "length"]
@@ -56,14 +58,14 @@ def _one_line(value: str) -> str:
     return value.replace("%", "%25").replace("\r", "%0D").replace("\n", "%0A")
 
 
-def record(page_id: int, url: str, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record(page_id: int | None, url: str, date: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
     """One WARC record as a gzip member.  A revisit holds the response's head without its payload."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head + (payload if refers_to is None else b"")
     fields = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:capture:{page_id}>",
+        f"WARC-Record-ID: <urn:capture:{UNNUMBERED if page_id is None else page_id}>",
         f"WARC-Target-URI: {_one_line(url)}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -110,8 +112,8 @@ def _captures(pages: DataFrame) -> DataFrame:
 def write_archives(pages: DataFrame) -> DataFrame:
     """Store pages (page_id, url, html, captured_at) and return the index entries, each archive's sorted.
 
-    Null html is an empty payload, a null url an empty one.  Other columns take
-    no part.
+    Null html is an empty payload, a null url an empty one.  A page without an
+    id is a response of its own.  Other columns take no part.
     """
     folder = f"{work_dir(pages.sparkSession, 'web_archive')}/archives"
 
@@ -134,8 +136,8 @@ def write_archives(pages: DataFrame) -> DataFrame:
 
 
 def _order(entry: tuple) -> tuple:
-    """URL key, then time with null first, then page."""
-    return entry[0].encode(), entry[1] is not None, entry[1], entry[2]
+    """URL key, then time and page, each with null first."""
+    return entry[0].encode(), entry[1] is not None, entry[1], entry[2] is not None, entry[2]
 
 
 def _as_batch(entries: list[tuple]) -> pa.RecordBatch:
@@ -232,7 +234,8 @@ def read_archives(index: DataFrame) -> DataFrame:
                     opened, file = path, open_file(path)
                 file.seek(offset)
                 warc, http, payload = parsed(file.read(length))
-                number = lambda field: int(warc[field].removeprefix("<urn:capture:").removesuffix(">"))
+                name = lambda field: warc[field].removeprefix("<urn:capture:").removesuffix(">")
+                number = lambda field: None if name(field) == UNNUMBERED else int(name(field))
                 if warc["WARC-Type"] == "response":
                     found.append((number("WARC-Record-ID"), len(payload), hashlib.sha1(payload).hexdigest(), "response", None))
                 else:
