@@ -8,10 +8,11 @@ they come and a late record may lengthen an incident or join two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltscope.operators.baselines import TIME_WIDTH, span_micros, stretch_of
+from voltscope.operators.baselines import TIME_WIDTH, stretch_of
+from voltscope.operators.intervals import join_near
 
 SEVERITIES = ("INFO", "WARNING", "ERROR", "CRITICAL")
 PAUSE = "5 minutes"
@@ -19,15 +20,7 @@ PARTS = "meter_id string, started_at timestamp, ended_at timestamp, anomalies lo
 
 
 def _folded(parts: DataFrame, keys: list[str], pause: str) -> DataFrame:
-    """Join the parts of each key that lie at most ``pause`` apart."""
-    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
-    latest = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = F.unix_micros("started_at") - F.unix_micros(latest) > span_micros(pause)
-    opened = parts.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("long"))
-    run = opened.withColumn("run", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    return run.groupBy(*keys, "run").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("anomalies").alias("anomalies"), F.max("rank").alias("rank")
-    ).drop("run")
+    return join_near(parts, keys, pause, [F.sum("anomalies").alias("anomalies"), F.max("rank").alias("rank")])
 
 
 def fold(parts: DataFrame, pause: str = PAUSE) -> DataFrame:

@@ -24,7 +24,7 @@ JOBS = {
                    "stream_anomaly_detection", "ingest_with_dead_letters", "readings_archive_daily",
                    "archive_anomalies_hourly", "stream_fan_out", "stream_anomaly_counts", "anomaly_points_upsert",
                    "stream_detection_summary", "detection_latency_p99", "stream_anomaly_dual_write",
-                   "stream_anomaly_incidents", "stream_stage_metrics", "stream_detection_rebuild"]),
+                   "stream_anomaly_incidents", "stream_silent_meters", "stream_stage_metrics", "stream_detection_rebuild"]),
         (reports, ["meter_daily_profile", "late_reading_report", "meter_id_variants", "meter_outage_intervals",
                    "payload_schema_drift", "failures_after_anomalies"]),
     ]

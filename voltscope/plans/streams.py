@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltscope.config import work_dir
-from voltscope.operators import incidents
+from voltscope.operators import incidents, silences
 from voltscope.plans.ingest import summary_columns
 from voltscope.schemas import SEQ_READING
 from voltscope.sinks import archive, delivery_log, topic, upsert
@@ -120,6 +120,13 @@ def stream_anomaly_incidents(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.incidents(incidents.fold(upsert.read_parts(spark, f"{base}/incidents", incidents.PARTS)))
 
 
+def stream_silent_meters(spark: SparkSession, folder: str) -> DataFrame:
+    """Meters that stopped reporting for over a day, found as the stored readings stream in."""
+    base = work_dir(spark, "stream_silent_meters")
+    jobs.silent_meters(table_stream(spark, folder, "meter_readings"), f"{base}/presences", f"{base}/checkpoint")
+    return silences.silences(upsert.read_parts(spark, f"{base}/presences", silences.PRESENCES))
+
+
 def ingest_with_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Strict ingestion: accepted readings and dead letters, every message in exactly one."""
     base = work_dir(spark, "ingest_with_dead_letters")

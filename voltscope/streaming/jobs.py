@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltscope.functions.payload_json import SECONDS, anomaly_payload, hour_bucket
-from voltscope.operators import incidents, metrics, rules
+from voltscope.operators import incidents, metrics, rules, silences
 from voltscope.operators.incremental import continue_detection, state_of
 from voltscope.operators.points import points_with_seq
 from voltscope.operators.rules import original_event
@@ -191,6 +191,20 @@ def anomaly_incidents(anomalies: DataFrame, table_root: str, checkpoint: str, pa
     return run(_trigger(writer, trigger).start(), trigger)
 
 
+def silent_meters(readings: DataFrame, table_root: str, checkpoint: str, limit: str = silences.LIMIT, trigger: str = AVAILABLE) -> StreamingQuery:
+    """Keep when each meter reported, from which :func:`silences.silences` tells who is silent after every micro-batch.
+
+    A batch writes only the presences it adds.  They are never dropped, so
+    readings may come late by any time.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert.add_part(batch.sparkSession, table_root, silences.presences(batch, limit), batch_id, lambda parts: silences.fold(parts, limit))
+
+    writer = readings.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    return run(_trigger(writer, trigger).start(), trigger)
+
+
 def ingest_with_dead_letters(messages: DataFrame, accepted_out: str, dead_letter_out: str, checkpoint: str,
                              trigger: str = AVAILABLE) -> StreamingQuery:
     """Strict validation: valid readings to a table, every rejected payload to the dead-letter output."""
