@@ -8,6 +8,7 @@ import pytest
 from tests.llm.rows import SCHEMA, documents
 from voltscope.llm import line_copies, repeated_passages
 from voltscope.llm.run_index import longest_matches
+from voltscope.llm.text_arrays import as_characters, as_utf8, running_hash
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,7 @@ def test_removed_bytes_match_brute_force(docs):
     assert sum(r.n_removed for r in found) > 0
 
 
-def edits(a: bytes, b: bytes) -> int:
+def edits(a: bytes | str, b: bytes | str) -> int:
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         row = [i]
@@ -66,6 +67,43 @@ def test_close_lines_match_plain_edit_distance():
         assert found == {(i, j) for j in range(len(lines)) for i in range(j) if edits(lines[i], lines[j]) <= 2}
 
 
+def test_copies_of_whole_documents_match_brute_force(spark):
+    # Made-up lines in several scripts, each with a few characters changed here and there.
+    draw = random.Random(11)
+    letters = "abcdefgh éüñ добрыйден 日本語の文字列 🙂"
+    stems = ["".join(draw.choices(letters, k=draw.randrange(17, 30))) for _ in range(12)]
+    altered = lambda line: line[: (at := draw.randrange(len(line)))] + draw.choice(["", "ж", "字字", "x"]) + line[at + draw.randrange(3) :]
+    rows = [(i, "\n".join(draw.choice([stem, altered(stem), altered(altered(stem)), stem[:9]]) for stem in draw.choices(stems, k=4))) for i in range(40)]
+    rows += [(40, None), (41, "\n \n"), (42, rows[0][1]), (43, rows[0][1])]
+    places = [(i, n, line) for i, text in rows for n, line in enumerate((text or "").split("\n")) if line.strip(" ")]
+    lines = sorted({line for _, _, line in places})
+    leader = {line: line for line in lines}
+    for j, b in enumerate(lines):
+        for a in lines[:j]:
+            if min(len(a), len(b)) >= 20 and leader[a] != leader[b] and edits(a, b) <= 2:
+                gone, stays = leader[b], leader[a]
+                leader = {line: stays if of == gone else of for line, of in leader.items()}
+    originals = {}
+    for i, n, line in places:
+        originals.setdefault(leader[line], (i, n))
+    expected = {i: [] for i, _ in rows}
+    for i, n, line in places:
+        if originals[leader[line]] != (i, n):
+            expected[i].append((n, len(line), *originals[leader[line]]))
+    found = line_copies.copied_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert {r.doc_id: [(c.line, c.size, c.original_doc_id, c.original_line) for c in r.copies or []] for r in found} == expected
+
+
+def test_characters_round_trip():
+    texts = ["", "plain", "é日🙂\n", "x"]
+    data = np.frombuffer("".join(texts).encode() + b"\xff\xc3", np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts), 2])
+    characters, at = as_characters(data, offsets)
+    assert np.diff(at).tolist() == [0, 5, 4, 1, 2] and as_utf8(characters) == data.tobytes()
+    plain = data[:5]
+    assert running_hash(plain).tolist() == running_hash(plain.astype(np.uint32)).tolist()
+
+
 def test_copied_lines_leave_the_first(spark):
     shared = "this line stands in several documents"
     own = "\n".join(f"{word} is what only this line of the first document says" for word in ("bread", "water", "salt", "iron ore"))

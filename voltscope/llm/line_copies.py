@@ -9,7 +9,8 @@ shares a segment is verified: what both have in common at either end is set
 aside, the rest goes through a bit-parallel automaton over the 2 t + 1 diagonals
 that t edits can reach.
 
-Edits are counted in bytes of UTF-8.  Lines are told apart by 64-bit hashes.
+Edits are counted in characters, whatever the script.  Lines are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -24,11 +25,11 @@ from pyspark.sql import functions as F
 from voltscope.llm.components import components, forest, in_block_pairs, linked
 from voltscope.llm.near_duplicates import SHINGLE_WORDS, SIMILAR_PERCENT
 from voltscope.llm.tables import read_corpus_table, saved
-from voltscope.llm.text_arrays import common_prefix, common_suffix, mixed, running_hash, shingle_sets, stretch_hash, text_slices, with_words
+from voltscope.llm.text_arrays import as_characters, as_utf8, common_prefix, common_suffix, mixed, running_hash, shingle_sets, stretch_hash, text_slices, with_words
 
 EDITS = 2
-#: Two edits make another line of a shorter one, so only exact copies of those count.
-LINE_BYTES = 20
+#: Edits may change a tenth of a line at most; of shorter lines only exact copies count.
+LINE_CHARACTERS = 10 * EDITS
 #: A text of which more than this share is copied lines may be a copy as a whole; those are left to document deduplication.
 COPIED_SHARE = 0.5
 MEETING_LINES = 8192
@@ -38,6 +39,11 @@ PAIRS_AT_ONCE = 1 << 17
 FILTER_BITS = 1 << 24
 
 
+def _character_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for row, data, offsets in text_slices(column):
+        yield row, *as_characters(data, offsets)
+
+
 def line_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the lines of all texts, without line breaks, and each line's text."""
     breaks = np.flatnonzero(data == 10)
@@ -76,7 +82,7 @@ def within_edits(data: np.ndarray, sums: np.ndarray, a: tuple[np.ndarray, np.nda
     """For each pair of stretches (starts, ends) whether at most ``edits`` insertions, deletions or replacements turn one into the other.
 
     Bit d of ``state[e]`` says that with e edits the stretch of a can be read
-    d - edits bytes further than that of b.  All pairs take a byte of b per step.
+    d - edits characters further than that of b.  All pairs take one of b per step.
     """
     (a0, a1), (b0, b1) = a, b
     most = np.minimum(a1 - a0, b1 - b0)
@@ -99,11 +105,11 @@ def within_edits(data: np.ndarray, sums: np.ndarray, a: tuple[np.ndarray, np.nda
             found[done] = state[edits][over] >> (a1[done] - a0[done] - step + edits) & 1
             active, state = active[~over], state[:, ~over]
             continue
-        byte, equal = data[b0[active] + step], np.zeros(len(active), np.int64)
+        character, equal = data[b0[active] + step], np.zeros(len(active), np.int64)
         for d in range(2 * edits + 1):
             at = a0[active] + step + d - edits
             inside = (at >= a0[active]) & (at < a1[active])
-            equal |= (inside & (data[np.where(inside, at, 0)] == byte)).astype(np.int64) << d
+            equal |= (inside & (data[np.where(inside, at, 0)] == character)).astype(np.int64) << d
         after = np.empty_like(state)
         after[0] = state[0] & equal
         for e in range(1, edits + 1):
@@ -124,7 +130,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_slices(batch.column("text")):
+            for row, data, offsets in _character_slices(batch.column("text")):
                 starts, ends, text = line_bounds(data, offsets)
                 lines = np.where(with_words(data, starts, ends), stretch_hash(running_hash(data), starts, ends) | np.uint64(1), np.uint64(0)).view(np.int64)
                 bounds = pa.array(np.searchsorted(text, np.arange(len(offsets))).astype(np.int32))
@@ -145,9 +151,9 @@ def _meeting_lines(docs: DataFrame) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for _, data, offsets in text_slices(batch.column("text")):
+            for _, data, offsets in _character_slices(batch.column("text")):
                 starts, ends, _ = line_bounds(data, offsets)
-                long_enough = ends - starts >= LINE_BYTES
+                long_enough = ends - starts >= LINE_CHARACTERS
                 starts, ends, sums = starts[long_enough], ends[long_enough], running_hash(data)
                 nodes, first = np.unique(stretch_hash(sums, starts, ends) | np.uint64(1), return_index=True)
                 keys, line = segment_keys(sums, starts[first], ends[first])
@@ -181,7 +187,8 @@ def _close_pairs(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     texts = table.column("line").combine_chunks().cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
-    starts, ends, sums = offsets[:-1] - offsets[0], offsets[1:] - offsets[0], running_hash(data)
+    data, offsets = as_characters(data, offsets - offsets[0])
+    starts, ends, sums = offsets[:-1], offsets[1:], running_hash(data)
     keys, line = segment_keys(sums, starts, ends)
     keys = mixed((keys | np.uint64(1)) + meeting[line].view(np.uint64)) & ~np.uint64(1) | keys & np.uint64(1)
     order = np.argsort(keys)
@@ -216,16 +223,16 @@ def line_classes(docs: DataFrame) -> DataFrame:
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, data, offsets in text_slices(batch.column("text")):
+            for _, data, offsets in _character_slices(batch.column("text")):
                 starts, ends, _ = line_bounds(data, offsets)
-                long_enough = ends - starts >= LINE_BYTES
+                long_enough = ends - starts >= LINE_CHARACTERS
                 starts, ends = starts[long_enough], ends[long_enough]
                 nodes, first = np.unique(stretch_hash(running_hash(data), starts, ends) | np.uint64(1), return_index=True)
                 # Most lines are in no cluster; they stay where they are.
                 place = nodes.view(np.int64) % FILTER_BITS
                 marked = marks[place // 64] >> place % 64 & 1 == 1
                 nodes, first = nodes[marked], first[marked]
-                texts = pa.array([data[s:e].tobytes() for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)], pa.binary())
+                texts = pa.array([as_utf8(data[s:e]) for s, e in zip(starts[first].tolist(), ends[first].tolist(), strict=True)], pa.binary())
                 yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), texts], names=["node", "line"])
 
     texts = docs.select("text").mapInArrow(lines, "node long, line binary").join(clusters, "node").groupBy("node", "component").agg(F.first("line").alias("line"))
@@ -240,14 +247,14 @@ def copied_lines(docs: DataFrame) -> DataFrame:
     """Per document its lines and which of them copy a line of an earlier document or place.
 
     The first line of a class, by doc_id and place, is the original.  Returns
-    doc_id, document_key, n_lines, n_bytes and copies: an array of (line, bytes,
+    doc_id, document_key, n_lines, n_characters and copies: an array of (line, size,
     original_doc_id, original_key, original_line).  Null texts have one empty line; lines under 20
-    bytes count as copies only of equal ones, and lines without words never.
+    characters count as copies only of equal ones, and lines without words never.
     """
     keyed = _keyed(docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")))
     described = saved(_lines(keyed), "line_copies")
     places = described.select("doc_id", "document_key", F.posexplode(F.arrays_zip("lines", "sizes")).alias("line", "of")).where("of.lines <> 0")
-    places = places.select("doc_id", "document_key", "line", F.col("of.lines").alias("node"), F.col("of.sizes").alias("bytes"))
+    places = places.select("doc_id", "document_key", "line", F.col("of.lines").alias("node"), F.col("of.sizes").alias("size"))
     here = F.struct("doc_id", "document_key", "line")
     nodes = places.groupBy("node").agg(F.min(here).alias("first"), F.count("*").alias("times"))
     nodes = saved(nodes.join(line_classes(keyed), "node", "left").where("times > 1 or component is not null"), "line_copies")
@@ -259,15 +266,15 @@ def copied_lines(docs: DataFrame) -> DataFrame:
         places.join(originals, "node")
         .where(here != F.col("original"))
         .groupBy("document_key")
-        .agg(F.sort_array(F.collect_set(F.struct("line", "bytes", *source))).alias("copies"))
+        .agg(F.sort_array(F.collect_set(F.struct("line", "size", *source))).alias("copies"))
     )
     return described.join(copies, "document_key", "left").select(
-        "doc_id", "document_key", F.size("lines").alias("n_lines"), F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_bytes"), "copies"
+        "doc_id", "document_key", F.size("lines").alias("n_lines"), F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n_characters"), "copies"
     )
 
 
 def _main_originals(found: DataFrame) -> DataFrame:
-    """Per document the other one that most of its copied bytes come from, and the copied lines it would lose as a copy of that one.
+    """Per document the other one that most of its copied characters come from, and the copied lines it would lose as a copy of that one.
 
     Those are the lines from elsewhere and the repeats.  Documents that only
     repeat themselves are left out.
@@ -276,7 +283,7 @@ def _main_originals(found: DataFrame) -> DataFrame:
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             copies, chosen = batch.column("copies"), []
-            line, size, source, place = (copies.flatten().field(name).to_numpy() for name in ("line", "bytes", "original_key", "original_line"))
+            line, size, source, place = (copies.flatten().field(name).to_numpy() for name in ("line", "size", "original_key", "original_line"))
             edges = np.concatenate([[0], np.cumsum(copies.value_lengths().to_numpy())])
             for key, start, end in zip(batch.column("document_key").to_pylist(), edges[:-1], edges[1:], strict=True):
                 part = slice(start, end)
@@ -335,7 +342,7 @@ def without_copied_lines(docs: DataFrame) -> DataFrame:
     placed = docs.select(F.struct("*").alias("document"), text.alias("text"), F.xxhash64(F.col("doc_id").cast("long"), text).alias("document_key"))
     found = saved(copied_lines(docs).where("copies is not null").dropDuplicates(["document_key"]), "line_copies")
     copied = found.select("document_key", F.col("copies.line").alias("copied"))
-    mostly = found.where(F.aggregate("copies.bytes", F.lit(0).cast("long"), lambda a, b: a + b) > COPIED_SHARE * F.col("n_bytes"))
+    mostly = found.where(F.aggregate("copies.size", F.lit(0).cast("long"), lambda a, b: a + b) > COPIED_SHARE * F.col("n_characters"))
     whole = _whole_copies(placed.select("document_key", "text"), copied, saved(_main_originals(mostly), "line_copies"))
     drop = copied.join(whole, "document_key", "left").select("document_key", F.coalesce("elsewhere", "copied").alias("copied_lines"))
     joined = placed.join(drop, "document_key", "left")

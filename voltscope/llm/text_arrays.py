@@ -39,6 +39,30 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
+def as_characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same texts as code points, one entry for each character, and their offsets.
+
+    A byte that is no valid UTF-8 counts as a character.  ASCII comes back as it is.
+    """
+    if not (data & 0x80).any():
+        return data, offsets
+    texts = [data[a:b].tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+    return np.frombuffer(b"".join(texts), np.uint32), np.cumsum([0, *(len(text) // 4 for text in texts)])
+
+
+def as_utf8(characters: np.ndarray) -> bytes:
+    """The bytes that :func:`as_characters` made these characters from."""
+    if characters.dtype == np.uint8:
+        return characters.tobytes()
+    return characters.tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogateescape")
+
+
+@cache
+def _character_weights() -> np.ndarray:
+    """A fixed odd number for every code point, for ASCII the one of its byte."""
+    return np.concatenate([_TABLE[:128], mixed(np.arange(128, 0x110000, dtype=np.uint64)) | np.uint64(1)])
+
+
 @cache
 def _powers(base: int, bits: int) -> np.ndarray:
     """Powers 0 to 2^bits - 1 of ``base``."""
@@ -55,9 +79,10 @@ def _first_powers(base: int, count: int) -> np.ndarray:
 
 
 def running_hash(data: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """H(0) to H(n) over the bytes; with ``fold_case`` A-Z count as a-z."""
+    """H(0) to H(n) over bytes or characters; with ``fold_case`` A-Z count as a-z, in bytes only."""
+    weights = _FOLDED if fold_case else _TABLE if data.dtype == np.uint8 else _character_weights()
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((_FOLDED if fold_case else _TABLE)[data] * _first_powers(_BASE, len(data)), out=sums[1:])
+    np.cumsum(weights[data] * _first_powers(_BASE, len(data)), out=sums[1:])
     return sums
 
 
@@ -109,7 +134,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 def with_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of the stretches hold a word, that is anything but blanks."""
-    inside = np.concatenate([[0], np.cumsum(~_BLANK[data])])
+    inside = np.concatenate([[0], np.cumsum((data != 0x20) & ((data < 0x09) | (data > 0x0D)))])
     return inside[ends] > inside[starts]
 
 
