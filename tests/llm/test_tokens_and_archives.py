@@ -156,3 +156,10 @@ def test_empty_tables(spark, docs):
     pages = spark.createDataFrame([], "page_id long, url string, html string, captured_at timestamp")
     assert web_archive.read_archives(web_archive.capture_histories(web_archive.write_archives(pages))).count() == 0
     assert chat_format.format_conversations(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0
+
+
+def test_vector_search_sends_no_copied_blocks_to_every_executor(spark):
+    """The tables that meet are small in storage, but each is copied once for every part of the other."""
+    units = vector_search.scaled_units(spark.range(50).selectExpr("id as vec_id", "array(double(id), 1.0D) as embedding"))
+    plan = vector_search.top_products(units, units.where("vec_id % 5 = 0"), 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

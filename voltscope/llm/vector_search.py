@@ -167,8 +167,10 @@ def top_products(units: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     count = units.count()
     in_order = units.repartitionByRange(max(1, -(-count // BUCKET_ROWS)), F.desc("length"), "vec_id")
     buckets = saved(_packed(in_order, BUCKET_ROWS), "vector_buckets")
-    # One bucket, the longest vectors there are: at most BUCKET_ROWS of them.
-    first = buckets.orderBy(F.desc("longest"), "bucket").first()
+    # One bucket, the longest vectors there are: at most BUCKET_ROWS of them.  It is found by its
+    # number, for a sort of whole buckets would send one from every task to the driver.
+    top = buckets.select("longest", "bucket").orderBy(F.desc("longest"), "bucket").first()
+    first = buckets.where(F.col("bucket") == top.bucket).first() if top else None
 
     def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each query's k-th best score in the first bucket."""
@@ -186,7 +188,7 @@ def top_products(units: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 rows.append({"q_" + name: row[name] for name in ("dims", "longest", "ids", "vectors")} | {"least": least.tobytes(), "lowest": float(least.min())})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([("q_dims", pa.int32()), ("q_longest", pa.float64()), ("q_ids", pa.binary()), ("q_vectors", pa.binary()), ("least", pa.binary()), ("lowest", pa.float64())]))
 
-    blocks = _packed(queries.repartition(max(1, -(-count // BUCKET_ROWS)), "vec_id"), QUERY_ROWS)
+    blocks = _packed(queries.repartition(max(1, -(-queries.count() // (CELL_BLOCKS * QUERY_ROWS))), "vec_id"), QUERY_ROWS)
     blocks = saved(blocks.mapInArrow(bounded, "q_dims int, q_longest double, q_ids binary, q_vectors binary, least binary, lowest double"), "vector_queries")
     # Blocks and buckets are dealt over a grid whose cells stay the same size however many there are.
     columns, lines = -(-buckets.count() // CELL_BUCKETS), -(-blocks.count() // CELL_BLOCKS)
@@ -196,7 +198,8 @@ def top_products(units: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     buckets = buckets.withColumn("column", dealt("bucket", columns)).withColumn("line", every(lines))
     # Only blocks and buckets that can reach the lowest bound of the block meet.
     same_cell = (F.col("q_line") == F.col("line")) & (F.col("q_column") == F.col("column")) & (F.col("q_dims") == F.col("dims"))
-    meetings = blocks.join(buckets, same_cell & (F.col("q_longest") * F.col("longest") >= F.col("lowest") * (1 - SLACK)))
+    # Both sides hold many copies of small tables, which are too much to be sent to every executor.
+    meetings = blocks.join(buckets.hint("merge"), same_cell & (F.col("q_longest") * F.col("longest") >= F.col("lowest") * (1 - SLACK)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
