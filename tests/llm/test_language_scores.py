@@ -74,3 +74,12 @@ def test_base_scores_equal_plain_counting(spark, monkeypatch):
 def test_model_beats_word_frequencies_on_held_out_texts(spark, data_root):
     rows = ls.document_scores(spark, f"{data_root}/sf0.01").where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert rows[0] > rows[1]
+
+
+def test_model_learns_from_every_training_text(spark, monkeypatch):
+    learned, train = [], ls._train
+    monkeypatch.setattr(ls, "_train", lambda texts, *rest: learned.append(texts.count()) or train(texts, *rest))
+    monkeypatch.setattr(ls, "SAMPLE_TEXTS", 5)
+    docs = spark.range(60).selectExpr("id as doc_id", "concat('one two three ', id) as text", "'en' as lang")
+    ls.language_scores(docs, F.col("doc_id") % 3 == 1)
+    assert learned == [5, 40]
