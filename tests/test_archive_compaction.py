@@ -66,3 +66,14 @@ def test_a_broken_run_and_late_files_lose_nothing(spark, data_root, scratch, mon
     _spread(late, f"{scratch}/archive", "append")
     assert compaction.merge_days(spark, f"{scratch}/archive", f"{scratch}/merged", file_bytes=20_000) > 0
     assert _rows(spark, scratch) == _expected(readings.collect())
+
+
+def test_merging_sorts_no_file_in_memory(spark, data_root, scratch, monkeypatch):
+    """Files are kept open together while they are written, and the session is left as it was."""
+    _spread(read_table(spark, f"{data_root}/sf0.001", "meter_readings"), f"{scratch}/archive")
+    before, during = spark.conf.get(compaction.OPEN_FILES), []
+    frame = type(spark.range(0))
+    writer = frame.write.fget
+    monkeypatch.setattr(frame, "write", property(lambda df: during.append(spark.conf.get(compaction.OPEN_FILES)) or writer(df)))
+    compaction.merge_days(spark, f"{scratch}/archive", f"{scratch}/merged")
+    assert during == ["8", before] and spark.conf.get(compaction.OPEN_FILES) == before
