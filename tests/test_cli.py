@@ -3,7 +3,7 @@ from voltscope.plans.catalog import JOBS
 
 
 def test_catalog_lists_every_job_once():
-    assert len(JOBS) == 71 and "detect_anomalies" in JOBS
+    assert len(JOBS) == 72 and "detect_anomalies" in JOBS
 
 
 def test_cli_runs_a_job(spark, data_root, tmp_path):

@@ -43,3 +43,9 @@ def test_parsing_reads_only_needed_columns(spark, data_root):
     plan = _plan(ingest.parse_readings(spark, f"{data_root}/sf0.01"))
     assert "ReadSchema: struct<seq:bigint,value:string>" in plan
     assert "Python" not in plan
+
+
+def test_shuffles_start_with_partitions_for_large_tables(spark, data_root):
+    """Few partitions would each grow with the table; Spark joins small ones."""
+    assert "_stretch" in (plan := _plan(detection.trailing_time_stats(spark, f"{data_root}/sf0.01")))
+    assert ", 1000), ENSURE_REQUIREMENTS" in plan
