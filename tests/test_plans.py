@@ -49,3 +49,13 @@ def test_shuffles_start_with_partitions_for_large_tables(spark, data_root):
     """Few partitions would each grow with the table; Spark joins small ones."""
     assert "_stretch" in (plan := _plan(detection.trailing_time_stats(spark, f"{data_root}/sf0.01")))
     assert ", 1000), ENSURE_REQUIREMENTS" in plan
+
+
+def test_cached_results_have_few_partitions(spark, data_root):
+    """Every later write of a cached result makes a task, and files, of each partition."""
+    scored = baselines.cumulative_stats(read_table(spark, f"{data_root}/sf0.001", "meter_readings"), order=("seq",)).persist()
+    try:
+        scored.count()
+        assert scored.rdd.getNumPartitions() <= 8
+    finally:
+        scored.unpersist()
