@@ -138,3 +138,15 @@ def test_empty_table(spark, docs):
     assert repeated_passages.remove_repeated(none).count() == 0
     assert line_copies.copied_lines(none).count() == 0
     assert line_copies.without_copied_lines(none).columns == docs.columns
+
+
+def test_texts_are_shuffled_once_for_cutting_and_removing(docs):
+    spark, setting = docs.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        left = repeated_passages.remove_repeated(docs)
+        left.collect()
+        assert "ReusedExchange" in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, usual)
