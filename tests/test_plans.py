@@ -51,6 +51,17 @@ def test_shuffles_start_with_partitions_for_large_tables(spark, data_root):
     assert ", 1000), ENSURE_REQUIREMENTS" in plan
 
 
+def test_tasks_read_bounded_parts_of_large_files(spark, tmp_path):
+    """Made-up readings: random voltages that fill one file of over 40 MB, which one task would read whole."""
+    readings = spark.range(5_000_000, numPartitions=1).select(F.col("id").alias("seq"), F.rand(1).alias("voltage"))
+    readings.write.option("parquet.block.size", 8 << 20).parquet(f"{tmp_path}/meter_readings.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        assert read_table(spark, str(tmp_path), "meter_readings").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_cached_results_have_few_partitions(spark, data_root):
     """Every later write of a cached result makes a task, and files, of each partition."""
     scored = baselines.cumulative_stats(read_table(spark, f"{data_root}/sf0.001", "meter_readings"), order=("seq",)).persist()
