@@ -51,6 +51,11 @@ def test_shuffles_start_with_partitions_for_large_tables(spark, data_root):
     assert ", 1000), ENSURE_REQUIREMENTS" in plan
 
 
+def test_trailing_statistics_sort_once(spark, data_root):
+    """A sort holds all readings of its task in memory."""
+    assert _plan(detection.trailing_time_stats(spark, f"{data_root}/sf0.01")).count("Sort [") == 1
+
+
 def test_tasks_read_bounded_parts_of_large_files(spark, tmp_path):
     """Made-up readings: random voltages that fill one file of over 40 MB, which one task would read whole."""
     readings = spark.range(5_000_000, numPartitions=1).select(F.col("id").alias("seq"), F.rand(1).alias("voltage"))
