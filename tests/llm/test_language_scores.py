@@ -83,3 +83,21 @@ def test_model_learns_from_every_training_text(spark, monkeypatch):
     docs = spark.range(60).selectExpr("id as doc_id", "concat('one two three ', id) as text", "'en' as lang")
     ls.language_scores(docs, F.col("doc_id") % 3 == 1)
     assert learned == [5, 40]
+
+
+def test_texts_are_encoded_once_for_learning_and_scoring(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr(ls, "_train", lambda texts, lexicon, start, *rest: read.append(set(texts.columns)) or start)
+    docs = spark.range(60).selectExpr("id as doc_id", "concat('one two three ', id) as text", "'en' as lang")
+    ls.language_scores(docs, F.col("doc_id") % 3 == 1)
+    assert len(read) == 2 and all("words" in columns and "text" not in columns for columns in read)
+
+
+def test_words_encoded_together_equal_words_encoded_alone():
+    # Made-up words, some with blanks that are no word breaks here.
+    words = ["one", "　", "　x", "　　x", "don't", "a\xa0", "\x1c", "12é,", "<|endoftext|>", "one", "Ġ", "'s", "\xa0", "  "]
+    path = ls.default_vocabulary()
+    alone = [ls._tokenizer(path).encode(f" {word}", add_special_tokens=False).ids for word in words]
+    ids, starts = ls._subwords(path, words)
+    assert [list(ids[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)] == alone
+    assert [len(part) for part in ls._subwords(path, [])] == [0, 1]
